@@ -22,7 +22,7 @@ from clicktally.functions.text import split_dropping_trailing, strict_int
 REJECT_REASONS = ("field_count", "request", "category", "time", "status")
 
 # Exactly ``yyyy-MM-dd HH:mm:ss`` in ASCII digits.
-TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 PARSED_COLUMNS = (
     ("ip", "string"),
@@ -36,55 +36,12 @@ PARSED_COLUMNS = (
 )
 
 
-# Character positions of year, month, day, hour, minute and second in TIME_TEXT.
-_TIME_PARTS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
+# Character positions of hour, minute and second in TIME_TEXT.
+_CLOCK_PARTS = ((12, 2), (15, 2), (18, 2))
 
 
-def _time_part(text: Column, group: int) -> Column:
-    start, length = _TIME_PARTS[group - 1]
-    return F.substring(text, start, length).cast("int")
-
-
-def _parsed_struct(value: Column) -> Column:
-    fields = split_dropping_trailing(value, "\t")
-    n_fields = F.coalesce(F.size(fields), F.lit(0))
-    request_tokens = split_dropping_trailing(F.get(fields, 2), " ")
-    path = F.get(request_tokens, 1)
-    segment = category_segment(path)
-    category_id = F.when(segment.isNull(), F.lit(0)).otherwise(strict_int(segment))
-    time_text = F.get(fields, 1)
-    well_formed_time = time_text.rlike(TIME_TEXT)
-    event_time = F.when(
-        well_formed_time,
-        F.try_make_timestamp(
-            _time_part(time_text, 1), _time_part(time_text, 2), _time_part(time_text, 3),
-            _time_part(time_text, 4), _time_part(time_text, 5), _time_part(time_text, 6),
-            F.lit("UTC"),
-        ),
-    )
-    day = F.when(
-        event_time.isNotNull(),
-        F.make_date(_time_part(time_text, 1), _time_part(time_text, 2), _time_part(time_text, 3)),
-    )
-    status = strict_int(F.get(fields, 4))
-    reason = (
-        F.when(n_fields < 6, F.lit("field_count"))
-        .when(path.isNull(), F.lit("request"))
-        .when(category_id.isNull(), F.lit("category"))
-        .when(event_time.isNull(), F.lit("time"))
-        .when(status.isNull(), F.lit("status"))
-    )
-    return F.struct(
-        F.get(fields, 0).alias("ip"),
-        event_time.alias("event_time"),
-        day.alias("day"),
-        path.alias("path"),
-        category_id.alias("category_id"),
-        F.get(fields, 3).alias("referrer"),
-        status.alias("status"),
-        F.get(fields, 5).alias("area"),
-        reason.alias("reject_reason"),
-    )
+def _stage(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
+    return df.select(*keep, *[c.alias(name) for name, c in columns.items()])
 
 
 def parse_click_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -96,18 +53,63 @@ def parse_click_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     for paths that are no category page.  Rejected lines have NULL in every
     parsed column.
 
-    The parse ends in a one-row generator so that filters on the parsed
-    columns cannot be pushed below it and re-evaluate the split per use.
+    The parse is a chain of projections that each compute a piece once (the
+    optimizer does not merge projections when that would repeat a costly
+    expression), and it ends in a one-row generator so that filters on the
+    parsed columns cannot be pushed below it and re-evaluate the split.
     """
-    keep = [c for c in lines.columns]
-    staged = lines.select(*keep, _parsed_struct(F.col(value_col)).alias("_parsed"))
-    ok = F.col("_parsed.reject_reason").isNull()
+    keep = list(lines.columns)
+    df = _stage(lines, keep, _f=split_dropping_trailing(F.col(value_col), "\t"))
+    f = F.col("_f")
+    df = _stage(
+        df, keep,
+        _n=F.coalesce(F.size(f), F.lit(0)),
+        _ip=F.get(f, 0), _time=F.get(f, 1), _request=F.get(f, 2),
+        _referrer=F.get(f, 3), _status_text=F.get(f, 4), _area=F.get(f, 5),
+    )
+    pieces = ["_n", "_ip", "_time", "_referrer", "_area"]
+    df = _stage(
+        df, keep + pieces,
+        _path=F.get(split_dropping_trailing(F.col("_request"), " "), 1),
+        _status=strict_int(F.col("_status_text")),
+    )
+    time_text = F.col("_time")
+    clock = [F.substring(time_text, start, length).try_cast("int") for start, length in _CLOCK_PARTS]
+    valid_clock = (clock[0] <= 23) & (clock[1] <= 59) & (clock[2] <= 59)
+    df = _stage(
+        df, keep + pieces + ["_path", "_status"],
+        _segment=category_segment(F.col("_path")),
+        _day=F.when(
+            time_text.rlike(TIME_TEXT) & valid_clock,
+            F.try_to_date(F.substring(time_text, 1, 10), "yyyy-MM-dd"),
+        ),
+        _seconds=clock[0] * 3600 + clock[1] * 60 + clock[2],
+    )
+    df = _stage(
+        df, keep + ["_n", "_ip", "_referrer", "_area", "_path", "_status", "_day"],
+        _category=F.when(F.col("_segment").isNull(), F.lit(0)).otherwise(strict_int(F.col("_segment"))),
+        _event_time=F.timestamp_seconds(
+            F.unix_date("_day").cast("bigint") * 86400 + F.col("_seconds")
+        ),
+    )
+    reason = (
+        F.when(F.col("_n") < 6, F.lit("field_count"))
+        .when(F.col("_path").isNull(), F.lit("request"))
+        .when(F.col("_category").isNull(), F.lit("category"))
+        .when(F.col("_day").isNull(), F.lit("time"))
+        .when(F.col("_status").isNull(), F.lit("status"))
+    )
+    df = df.withColumn("_reason", reason)
+    ok = F.col("_reason").isNull()
+    source = {
+        "ip": "_ip", "event_time": "_event_time", "day": "_day", "path": "_path",
+        "category_id": "_category", "referrer": "_referrer", "status": "_status", "area": "_area",
+    }
     out_fields = [
-        F.when(ok, F.col(f"_parsed.{name}")).cast(dtype).alias(name) for name, dtype in PARSED_COLUMNS
+        F.when(ok, F.col(source[name])).cast(dtype).alias(name) for name, dtype in PARSED_COLUMNS
     ]
-    record = F.struct(*[F.col(c) for c in keep], *out_fields,
-                      F.col("_parsed.reject_reason").alias("reject_reason"))
-    return staged.select(F.inline(F.array(record)))
+    record = F.struct(*[F.col(c) for c in keep], *out_fields, F.col("_reason").alias("reject_reason"))
+    return df.select(F.inline(F.array(record)))
 
 
 def rejected_lines(parsed: DataFrame, keys: tuple[str, ...] = ("file", "line_no"),

@@ -2,12 +2,12 @@
 
 import pytest
 
-from clicktally.plans import log_jobs, store_jobs, topic_jobs
+from clicktally.plans import log_jobs, quality_jobs, store_jobs, topic_jobs
 from clicktally.plans.reference_sql import reference_sql, reference_sql_names
 
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
-JOB_MODULES = (log_jobs, topic_jobs, store_jobs)
+JOB_MODULES = (log_jobs, topic_jobs, store_jobs, quality_jobs)
 
 
 def job(name):
