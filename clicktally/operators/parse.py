@@ -44,14 +44,15 @@ def _stage(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
     return df.select(*keep, *[c.alias(name) for name, c in columns.items()])
 
 
-def parse_click_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_click_log(lines: DataFrame, value_col: str = "value", on_malformed: str = "flag") -> DataFrame:
     """Parse each line of ``lines[value_col]`` into a click record.
 
     Every input column is kept, followed by ``ip, event_time, day, path,
     category_id, referrer, status, area, reject_reason``.  ``event_time`` is
     the written time taken as UTC and ``day`` its date.  ``category_id`` is 0
     for paths that are no category page.  Rejected lines have NULL in every
-    parsed column.
+    parsed column.  With ``on_malformed="fail"`` the first malformed line
+    fails the job instead, naming its reason.
 
     The parse is a chain of projections that each compute a piece once (the
     optimizer does not merge projections when that would repeat a costly
@@ -99,7 +100,14 @@ def parse_click_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .when(F.col("_day").isNull(), F.lit("time"))
         .when(F.col("_status").isNull(), F.lit("status"))
     )
-    df = df.withColumn("_reason", reason)
+    if on_malformed == "fail":
+        reason = F.when(
+            reason.isNotNull(),
+            F.raise_error(F.concat(F.lit("malformed log line ("), reason, F.lit("): "), F.col(value_col))),
+        )
+    elif on_malformed != "flag":
+        raise ValueError("on_malformed must be 'flag' or 'fail'")
+    df = df.withColumn("_reason", reason.cast("string"))
     ok = F.col("_reason").isNull()
     source = {
         "ip": "_ip", "event_time": "_event_time", "day": "_day", "path": "_path",
