@@ -81,9 +81,9 @@ def stream_log_lines(spark: SparkSession, root: str, files_per_trigger: int = 1,
                      max_file_age: str = "7d") -> DataFrame:
     """New files below ``root`` as a stream of lines, oldest files first.
 
-    Columns are ``file, _path, _block, value``; a micro-batch handler can give
-    the lines their numbers with :func:`number_lines`, which drops the two
-    scan columns' role.  Files older than ``max_file_age`` relative to the
+    Columns are ``file, _path, _block, value``; a micro-batch handler gives
+    the lines their numbers with :func:`number_lines` and then drops the two
+    scan columns.  Files older than ``max_file_age`` relative to the
     newest file read are not picked up (the source forgets files past that
     age, which bounds its memory); deliver late files with a fresh
     modification time.
