@@ -36,8 +36,8 @@ PARSED_COLUMNS = (
 )
 
 
-# Character positions of hour, minute and second in TIME_TEXT.
-_CLOCK_PARTS = ((12, 2), (15, 2), (18, 2))
+# Character positions of year, month, day, hour, minute and second in TIME_TEXT.
+_TIME_PARTS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 
 
 def _stage(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
@@ -75,16 +75,26 @@ def parse_click_log(lines: DataFrame, value_col: str = "value", on_malformed: st
         _status=strict_int(F.col("_status_text")),
     )
     time_text = F.col("_time")
-    clock = [F.substring(time_text, start, length).try_cast("int") for start, length in _CLOCK_PARTS]
-    valid_clock = (clock[0] <= 23) & (clock[1] <= 59) & (clock[2] <= 59)
+    year, month, dom, hour, minute, second = [
+        F.substring(time_text, start, length).try_cast("int") for start, length in _TIME_PARTS
+    ]
+    valid_time = (time_text.rlike(TIME_TEXT) & (year >= 1) & month.between(1, 12) & (dom >= 1)
+                  & (hour <= 23) & (minute <= 59) & (second <= 59))
     df = _stage(
         df, keep + pieces + ["_path", "_status"],
         _segment=category_segment(F.col("_path")),
-        _day=F.when(
-            time_text.rlike(TIME_TEXT) & valid_clock,
-            F.try_to_date(F.substring(time_text, 1, 10), "yyyy-MM-dd"),
-        ),
-        _seconds=clock[0] * 3600 + clock[1] * 60 + clock[2],
+        _month_start=F.when(valid_time, F.make_date(year, month, F.lit(1))),
+        _dom=dom,
+        _seconds=hour * 3600 + minute * 60 + second,
+    )
+    # The day exists when it is within its month; no date formatter is needed.
+    day = F.when(
+        F.col("_dom") <= F.dayofmonth(F.last_day("_month_start")),
+        F.date_add("_month_start", F.col("_dom") - 1),
+    )
+    df = _stage(
+        df, keep + ["_n", "_ip", "_referrer", "_area", "_path", "_status", "_segment", "_seconds"],
+        _day=day,
     )
     df = _stage(
         df, keep + ["_n", "_ip", "_referrer", "_area", "_path", "_status", "_day"],

@@ -22,7 +22,7 @@ from clicktally.sources.tables import ACCESS_LOG, read_table
 
 
 def parsed_log(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_lines(read_table(spark, folder, ACCESS_LOG))
+    return parse_lines(read_table(spark, folder, ACCESS_LOG, spread=True))
 
 
 def log_clicks(spark: SparkSession, folder: str) -> DataFrame:

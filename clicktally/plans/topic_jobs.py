@@ -20,13 +20,14 @@ from clicktally.plans.log_jobs import log_clicks
 from clicktally.session import new_work_dir
 from clicktally.sinks.tables import read_written, write_quarantine
 from clicktally.sources.kafka import DEFAULT_TOPICS, kafka_lines as decode_records
-from clicktally.sources.tables import LOG_MESSAGES, OFFSET_COMMITS, read_table
+from clicktally.sources.tables import LOG_MESSAGES, OFFSET_COMMITS, read_table, spread_scan
 
 RECORD_KEYS = ("topic", "partition", "offset", "timestamp")
 
 
-def topic_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LOG_MESSAGES)
+def topic_records(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    """The topic records; ``spread`` for jobs that parse every line (see ``spread_scan``)."""
+    return read_table(spark, folder, LOG_MESSAGES, spread=spread)
 
 
 def parsed_lines(records: DataFrame, topics: Sequence[str] | None = DEFAULT_TOPICS) -> DataFrame:
@@ -48,7 +49,7 @@ def kafka_lines(spark: SparkSession, folder: str, topics: Sequence[str] = DEFAUL
 
 def kafka_rejected_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the quarantine of records whose line is malformed and return it."""
-    parsed = parsed_lines(topic_records(spark, folder))
+    parsed = parsed_lines(topic_records(spark, folder, spread=True))
     rejected = parsed.where("reject_reason IS NOT NULL").select(
         "topic", "partition", "offset", "line", "reject_reason"
     )
@@ -59,20 +60,20 @@ def kafka_rejected_lines(spark: SparkSession, folder: str, out: str | None = Non
 
 def kafka_batch_counters(spark: SparkSession, folder: str) -> DataFrame:
     """All three metrics over every record of both topics, read as one batch."""
-    return counters_of_records(topic_records(spark, folder))
+    return counters_of_records(topic_records(spark, folder, spread=True))
 
 
 def merge_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of the log files' counters and the topic's counters."""
     from_files = daily_counters(log_clicks(spark, folder))
-    from_topic = counters_of_records(topic_records(spark, folder))
+    from_topic = counters_of_records(topic_records(spark, folder, spread=True))
     return add_counters(from_files, from_topic)
 
 
 def resume_from_committed_offsets(spark: SparkSession, folder: str, group: str = "clickstats") -> DataFrame:
     """Counters over the records at or after each partition's last commit of ``group``."""
     starts = topic_ops.resume_offsets(read_table(spark, folder, OFFSET_COMMITS), group)
-    records = topic_ops.records_from_offsets(topic_records(spark, folder), starts)
+    records = spread_scan(topic_ops.records_from_offsets(topic_records(spark, folder), starts))
     return counters_of_records(records)
 
 
@@ -80,7 +81,7 @@ def kafka_time_range_backfill(spark: SparkSession, folder: str,
                               start: dt.datetime | str = "2025-12-25 00:00:00",
                               end: dt.datetime | str = "2026-01-01 00:00:00") -> DataFrame:
     """Counters over the records whose broker time is in ``[start, end)`` (UTC)."""
-    records = topic_ops.records_in_time_range(topic_records(spark, folder), start, end)
+    records = topic_ops.records_in_time_range(topic_records(spark, folder, spread=True), start, end)
     return counters_of_records(records)
 
 
@@ -101,4 +102,4 @@ def undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return topic_ops.arrival_delay_quantiles(parsed_lines(topic_records(spark, folder)))
+    return topic_ops.arrival_delay_quantiles(parsed_lines(topic_records(spark, folder, spread=True)))

@@ -16,6 +16,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parquet splits at row-group boundaries, so a table written as one large
+    row group is read by one task and every per-row expression after it runs
+    single-threaded.  Only then are the rows dealt round-robin over
+    ``min_partitions`` (default: the default parallelism); a table with enough
+    splits, as any large table has, is returned unchanged and never shuffled.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """The Parquet table ``<folder>/<name>.parquet``; ``spread`` applies :func:`spread_scan`."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread_scan(df) if spread else df
