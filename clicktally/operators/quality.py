@@ -30,35 +30,35 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("value", "occurrences", "files", counted.alias("counted"))
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    rows = lines.select("file", "line_no", "value").dropDuplicates()
+def _hashed_rows(lines: DataFrame) -> DataFrame:
     h1 = F.xxhash64("line_no", "value").cast("decimal(20,0)")
     h2 = F.xxhash64("value", "line_no", F.lit("second")).cast("decimal(20,0)")
-    return rows.groupBy("file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(h1).alias("_h1"),
-        F.sum(h2).alias("_h2"),
-    )
+    return lines.select("file", "line_no", h1.alias("_h1"), h2.alias("_h2")).dropDuplicates()
 
 
 def duplicate_log_files(lines: DataFrame) -> DataFrame:
     """Files whose set of ``(line_no, value)`` pairs equals that of a file with a smaller path.
 
     Each file is summarised by its line count and two order-independent sums
-    of 64-bit row hashes; files sharing a summary are candidates, and each
-    candidate is confirmed against the smallest path of its group by an exact
-    comparison of lines.  No pair of files is ever enumerated.
+    of 64-bit row hashes.  Only the hashes are shuffled (to drop repeated
+    rows), never the line texts.  Files sharing a summary are candidates, and
+    each candidate is confirmed against the smallest path of its group by an
+    exact comparison of the two files' lines.  No pair of files is ever
+    enumerated, and only candidate files' lines are compared.
     """
-    prints = _fingerprints(lines)
+    prints = _hashed_rows(lines).groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("_h1").alias("_h1"), F.sum("_h2").alias("_h2")
+    )
     groups = prints.groupBy("lines", "_h1", "_h2").agg(
         F.min("file").alias("original"), F.count(F.lit(1)).alias("_n")
     ).where(F.col("_n") > 1)
     candidates = prints.join(groups, ["lines", "_h1", "_h2"]).where(F.col("file") != F.col("original"))
     candidates = candidates.select("file", "original", "lines")
 
-    distinct_rows = lines.select("file", "line_no", "value").dropDuplicates()
-    cand_rows = distinct_rows.join(candidates.select("file", "original"), "file")
-    orig_rows = distinct_rows.withColumnRenamed("file", "original")
+    involved = candidates.select("file").unionByName(candidates.select(F.col("original").alias("file")))
+    rows = lines.select("file", "line_no", "value").join(involved.distinct(), "file", "left_semi").dropDuplicates()
+    cand_rows = rows.join(candidates.select("file", "original"), "file")
+    orig_rows = rows.withColumnRenamed("file", "original")
     matched = cand_rows.join(orig_rows, ["original", "line_no", "value"]).groupBy("file").agg(
         F.count(F.lit(1)).alias("_matched")
     )

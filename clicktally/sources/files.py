@@ -63,8 +63,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
     ).drop("_row_id", "_first_id", "_lines", "_before")
 
 
-def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every file below ``root``: ``file, line_no, value``."""
+def read_log_lines(spark: SparkSession, root: str, streaming: bool = False,
+                   files_per_trigger: int = 1) -> DataFrame:
+    """Every line of every file below ``root``: ``file, line_no, value``.
+
+    With ``streaming`` the lines of each newly completed file arrive as a
+    stream instead (see :func:`stream_log_lines`).
+    """
+    if streaming:
+        return stream_log_lines(spark, root, files_per_trigger)
     raw = _text_reader(spark.read, root).load(root)
     scanned = raw.select(
         F.col("_metadata.file_path").alias("_path"),

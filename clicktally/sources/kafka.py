@@ -47,6 +47,18 @@ def read_kafka_records(spark: SparkSession, bootstrap_servers: str, topics: Sequ
     return reader.load()
 
 
+def read_kafka_lines(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],
+                     starting: str = "latest", options: dict[str, str] | None = None) -> DataFrame:
+    """A stream of decoded log lines from Kafka (see :func:`kafka_lines`).
+
+    A new query starts at the end of the topics, like a consumer without a
+    committed position; afterwards its checkpoint decides where it resumes.
+    """
+    records = read_kafka_records(spark, bootstrap_servers, topics, starting_offsets=starting,
+                                 streaming=True, options=options)
+    return kafka_lines(records)
+
+
 def read_record_archive(spark: SparkSession, path: str, streaming: bool = False,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Records archived as Parquet files in the broker's schema.

@@ -37,7 +37,7 @@ def publish_touched(store: CounterStore, stream: str, batch_id: int, connect: Ca
 def count_batch(batch: DataFrame, batch_id: int, store: CounterStore, stream: str, *,
                 value_col: str, keys: Sequence[str], extra_keys: Sequence[str],
                 dimensions: Sequence[str], after_write: BatchHook | None = None,
-                publish: Callable | None = None) -> None:
+                publish: Callable | None = None, compact_every: int | None = None) -> None:
     """Parse one micro-batch, write its quarantine and its count deltas."""
     if "_path" in batch.columns:
         batch = number_lines(batch).drop("_path", "_block")
@@ -54,13 +54,17 @@ def count_batch(batch: DataFrame, batch_id: int, store: CounterStore, stream: st
         after_write(batch_id)
     if publish is not None:
         publish_touched(store, stream, batch_id, publish)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        # Folding the batch being processed is safe: a replay of it rewrites
+        # the same delta, which the snapshot then already contains.
+        store.compact({stream: batch_id})
 
 
 def start_counting(lines: DataFrame, store: CounterStore, checkpoint: str, *, value_col: str = "value",
                    keys: Sequence[str] = (), extra_keys: Sequence[str] = (),
                    dimensions: Sequence[str] = DIMENSIONS, trigger: dict | None = None,
                    query_name: str | None = None, after_write: BatchHook | None = None,
-                   publish: Callable | None = None) -> StreamingQuery:
+                   publish: Callable | None = None, compact_every: int | None = None) -> StreamingQuery:
     """Start the counting query over the streaming ``lines``.
 
     ``keys`` are line columns kept in the quarantine (for example ``file`` or
@@ -70,13 +74,16 @@ def start_counting(lines: DataFrame, store: CounterStore, checkpoint: str, *, va
     micro-batch every 5 seconds).  ``after_write`` runs once a batch's deltas
     are written and before Spark commits the batch; ``publish`` (a store
     connection factory) publishes the changed totals after each batch.
+    ``compact_every`` folds the deltas into a new snapshot every that many
+    batches, so reading totals stays bounded by the snapshot and a few
+    recent deltas.
     """
     stream = stream_id(checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         count_batch(batch, batch_id, store, stream, value_col=value_col, keys=keys,
                     extra_keys=extra_keys, dimensions=dimensions, after_write=after_write,
-                    publish=publish)
+                    publish=publish, compact_every=compact_every)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))

@@ -36,7 +36,8 @@ def count_topic_stream(records: DataFrame, store: CounterStore, checkpoint: str,
                        topics: Sequence[str] = DEFAULT_TOPICS,
                        dimensions: Sequence[str] = DIMENSIONS, per_topic: bool = False,
                        trigger: dict | None = None, after_write: BatchHook | None = None,
-                       publish: Callable | None = None, query_name: str | None = None) -> StreamingQuery:
+                       publish: Callable | None = None, query_name: str | None = None,
+                       compact_every: int | None = None) -> StreamingQuery:
     """Count clicks from streaming topic ``records`` into ``store``.
 
     Records of other topics are ignored; a NULL or undecodable value is a
@@ -47,7 +48,7 @@ def count_topic_stream(records: DataFrame, store: CounterStore, checkpoint: str,
     return start_counting(
         lines, store, checkpoint, value_col="line", keys=RECORD_KEYS,
         extra_keys=("topic",) if per_topic else (), dimensions=dimensions, trigger=trigger,
-        after_write=after_write, publish=publish, query_name=query_name,
+        after_write=after_write, publish=publish, query_name=query_name, compact_every=compact_every,
     )
 
 

@@ -223,3 +223,22 @@ def test_streaming_counters_equal_batch_counters_on_same_lines(spark):
     lines = spark.createDataFrame([(x,) for x in all_lines(FILE_LINES)], "value STRING")
     batch = counter_rows(daily_counters(category_clicks(parse_click_log(lines), keys=())))
     assert batch == counters(all_lines(FILE_LINES))
+
+
+def test_compacting_while_streaming_keeps_totals_exact_across_a_crash(spark, work):
+    records_archive(spark, work, TOPIC_BATCHES)
+    crash = CrashOnce(f"{work}/crashed", 1)
+
+    def run():
+        store = CounterStore(spark, f"{work}/store")
+        records = read_record_archive(spark, f"{work}/archive", streaming=True, max_files_per_trigger=1)
+        query = jobs.count_topic_stream(records, store, f"{work}/checkpoint", trigger=NOW,
+                                        after_write=crash, compact_every=2)
+        query.awaitTermination()
+        return store
+
+    with pytest.raises(Exception):
+        run()
+    store = run()
+    assert store.latest_version() == 1
+    assert counter_rows(store.totals()) == counters(decoded(TOPIC_BATCHES))
