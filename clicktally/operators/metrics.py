@@ -61,6 +61,12 @@ def daily_category_status_clicks(clicks: DataFrame) -> DataFrame:
     return count_by(clicks, "day", "category_id", "status")
 
 
+def hourly_category_clicks(clicks: DataFrame) -> DataFrame:
+    """Clicks per ``(day, hour, category_id)``, the hour of day in UTC (0 to 23)."""
+    hour = F.floor(F.pmod(F.unix_seconds("event_time"), F.lit(86400)) / 3600).cast("int")
+    return count_by(clicks.withColumn("hour", hour), "day", "hour", "category_id")
+
+
 def daily_unique_visitors(clicks: DataFrame) -> DataFrame:
     """Clicks and exact distinct ``ip`` texts per ``(day, category_id)``.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.operators import metrics, ranking
+from clicktally.operators import metrics, ranking, referrers
 from clicktally.operators.counters import to_hash_entries
 from clicktally.operators.parse import category_clicks as keep_clicks
 from clicktally.operators.parse import parse_click_log as parse_lines
@@ -114,3 +114,13 @@ def cumulative_category_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_category_share(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.share_of_day(daily_category_clicks(spark, folder), "category_id")
+
+
+def hourly_category_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per day, UTC hour and category, for intraday views."""
+    return metrics.hourly_category_clicks(log_clicks(spark, folder))
+
+
+def referrer_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per day, referrer host and decoded search term."""
+    return referrers.referrer_search_terms(log_clicks(spark, folder))

@@ -97,3 +97,30 @@ def test_bot_flags_on_made_up_clicks(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_no BIGINT, value STRING")
     flagged = {r.ip: set(r.reasons) for r in bot_visitors(parse_click_log(df)).collect()}
     assert flagged == {"10.0.0.1": {"rate"}, "10.0.0.2": {"agent"}, "10.0.0.3": {"around_the_clock"}}
+
+
+def test_referrer_search_terms_against_python(spark):
+    import re
+    from collections import Counter
+    from urllib.parse import unquote_plus
+
+    from tests.model import host_of, parse, read_rows
+
+    folder = data_dir("sf0.01")
+    want = Counter()
+    for row in read_rows(folder, "access_log"):
+        rec, _ = parse(row["value"])
+        if rec is None or rec["category_id"] == 0:
+            continue
+        host = host_of(rec["referrer"])
+        m = re.search(r"[?&]q=([^&#]*)", rec["referrer"])
+        if host in (None, "NoneRefer") or not m or not m.group(1):
+            continue
+        raw = m.group(1)
+        if re.search(r"%(?![0-9A-Fa-f]{2})", raw):
+            continue
+        want[(rec["day"], host, unquote_plus(raw))] += 1
+    got = {(r.day, r.referrer_host, r.term): r.clicks
+           for r in log_jobs.referrer_search_terms(spark, folder).collect()}
+    assert got == dict(want)
+    assert got
