@@ -27,10 +27,17 @@ BatchHook = Callable[[int], None]
 
 
 def publish_touched(store: CounterStore, stream: str, batch_id: int, connect: Callable) -> None:
-    """Publish the absolute totals of the keys one batch changed."""
+    """Publish the absolute totals of the keys one batch changed.
+
+    Only the days the batch touched are totalled; their list is bounded by
+    the calendar, so it is brought to the driver to prune the snapshot.
+    """
     delta = store.spark.read.parquet(f"{store.deltas_path}/stream={stream}/batch_id={batch_id}")
     touched = delta.select(*COUNTER_KEYS).distinct()
-    totals = store.totals().join(touched, list(COUNTER_KEYS), "left_semi")
+    days = [r.day for r in delta.select("day").distinct().collect()]
+    if not days:
+        return
+    totals = store.totals(days).join(touched, list(COUNTER_KEYS), "left_semi")
     publish_hashes(to_hash_entries(totals), connect)
 
 

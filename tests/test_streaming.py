@@ -242,3 +242,25 @@ def test_compacting_while_streaming_keeps_totals_exact_across_a_crash(spark, wor
     store = run()
     assert store.latest_version() == 1
     assert counter_rows(store.totals()) == counters(decoded(TOPIC_BATCHES))
+
+
+def test_publishing_after_each_batch_reaches_the_final_totals(spark, work):
+    import glob
+
+    from clicktally.operators.counters import to_hash_entries
+    from clicktally.sinks.redis import CommandFileStore, decode_commands
+
+    records_archive(spark, work, TOPIC_BATCHES)
+    store = CounterStore(spark, f"{work}/store")
+    records = read_record_archive(spark, f"{work}/archive", streaming=True, max_files_per_trigger=1)
+    query = jobs.count_topic_stream(records, store, f"{work}/checkpoint", trigger=NOW,
+                                    publish=CommandFileStore(f"{work}/published"))
+    query.awaitTermination()
+    published = {}
+    for path in glob.glob(f"{work}/published/*.resp"):
+        with open(path, "rb") as fh:
+            for _, h, f, v in decode_commands(fh.read()):
+                key = (h.decode(), f.decode())
+                published[key] = max(published.get(key, 0), int(v))
+    final = {(r.hash, r.field): r.clicks for r in to_hash_entries(store.totals()).collect()}
+    assert published == final
