@@ -30,7 +30,7 @@ def publish_touched(store: CounterStore, stream: str, batch_id: int, connect: Ca
     """Publish the absolute totals of the keys one batch changed.
 
     Only the days the batch touched are totalled; their list is bounded by
-    the calendar, so it is brought to the driver to prune the snapshot.
+    the calendar, so it is brought to the Spark driver to prune the snapshot.
     """
     delta = store.spark.read.parquet(f"{store.deltas_path}/stream={stream}/batch_id={batch_id}")
     touched = delta.select(*COUNTER_KEYS).distinct()
