@@ -8,8 +8,8 @@ all lines is combined map-side, never gathered into one task):
   optional seventh field) names a crawler or a scripting client;
 * ``categories_per_click``: distinct categories over clicks, high when a
   client walks the catalogue;
-* ``hours_per_day``: active clock hours per active day; people browse in
-  sessions, schedulers click around the clock.
+* ``hours_per_day``: active clock hours per active day (UTC); people browse
+  in sessions, schedulers click around the clock.
 
 An address is flagged when its peak rate or its automated-agent share passes
 a threshold, when it walks the catalogue at volume, or when it is active
@@ -35,7 +35,7 @@ def bot_visitors(parsed: DataFrame, max_per_minute: int = 20, max_agent_share: f
     agent = F.get(split_dropping_trailing(F.col("value"), "\t"), 6)
     rows = clicks.select(
         "ip", "category_id",
-        F.date_trunc("minute", "event_time").alias("_minute"),
+        F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 60) * 60).alias("_minute"),
         F.coalesce(agent.rlike(AUTOMATED_AGENT), F.lit(False)).cast("int").alias("_automated"),
     )
     per_minute = rows.groupBy("ip", "_minute").agg(
@@ -46,8 +46,8 @@ def bot_visitors(parsed: DataFrame, max_per_minute: int = 20, max_agent_share: f
         F.max("_n").alias("peak_per_minute"),
         F.count(F.lit(1)).alias("active_minutes"),
         F.sum("_automated").alias("_automated"),
-        F.count_distinct(F.date_trunc("hour", "_minute")).alias("_hours"),
-        F.count_distinct(F.to_date("_minute")).alias("active_days"),
+        F.count_distinct(F.floor(F.unix_seconds("_minute") / 3600)).alias("_hours"),
+        F.count_distinct(F.floor(F.unix_seconds("_minute") / 86400)).alias("active_days"),
     )
     spread = rows.groupBy("ip").agg(F.count_distinct("category_id").alias("categories"))
     features = rates.join(spread, "ip").select(

@@ -114,7 +114,8 @@ def watermarked_category_clicks(records: DataFrame, out: str, checkpoint: str, *
     daily = (clicks.withWatermark("event_time", lateness)
              .groupBy(F.window("event_time", "1 day").alias("w"), "category_id")
              .agg(F.count(F.lit(1)).alias("clicks"))
-             .select(F.to_date(F.col("w.start")).alias("day"), "category_id", "clicks"))
+             .select(F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / 86400).cast("int")).alias("day"),
+                     "category_id", "clicks"))
     writer = (daily.writeStream.outputMode("append").format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": "5 seconds"})))
