@@ -93,8 +93,8 @@ def late_clicks(clicks: DataFrame, log_files: DataFrame, grace_seconds: int = 36
     per_second = clicks.groupBy("file", "day", "event_time").agg(F.count(F.lit(1)).alias("_n"))
     opened = log_files.select(F.col("path").alias("file"), "opened_at")
     joined = per_second.join(opened, "file", "left")
-    delay = F.unix_seconds("opened_at") - F.unix_seconds("event_time")
-    late = F.unix_seconds("event_time") < F.unix_seconds("opened_at") - F.lit(grace_seconds)
+    delay = F.floor((F.unix_micros("opened_at") - F.unix_micros("event_time")) / F.lit(1_000_000))
+    late = F.unix_micros("event_time") < F.unix_micros("opened_at") - F.lit(grace_seconds * 1_000_000)
     return joined.groupBy("day").agg(
         F.sum("_n").cast("bigint").alias("clicks"),
         F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).cast("bigint").alias("late_clicks"),
@@ -104,10 +104,11 @@ def late_clicks(clicks: DataFrame, log_files: DataFrame, grace_seconds: int = 36
 
 def late_file_arrivals(log_files: DataFrame, grace_seconds: int = 3600) -> DataFrame:
     """Files that became available more than ``grace`` after their rotation period ended."""
-    period_end = F.unix_seconds("opened_at") + F.lit(ROTATION_SECONDS)
-    delay = F.unix_seconds("modified_at") - period_end
-    return log_files.where(delay > grace_seconds).select(
-        "path", "host", "opened_at", "modified_at", delay.cast("bigint").alias("delay_seconds")
+    period_end_us = F.unix_micros("opened_at") + F.lit(ROTATION_SECONDS * 1_000_000)
+    delay_us = F.unix_micros("modified_at") - period_end_us
+    return log_files.where(delay_us > F.lit(grace_seconds * 1_000_000)).select(
+        "path", "host", "opened_at", "modified_at",
+        F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"),
     )
 
 
