@@ -58,6 +58,6 @@ WITH pieces AS (
 )
 SELECT day, CAST(count(*) AS BIGINT) AS clicks,
        CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_clicks,
-       CAST(max(epoch(CAST(opened_at AS TIMESTAMP)) - epoch(event_time)) FILTER (WHERE late) AS BIGINT) AS max_delay_seconds
+       CAST(floor(max(epoch(CAST(opened_at AS TIMESTAMP)) - epoch(event_time)) FILTER (WHERE late)) AS BIGINT) AS max_delay_seconds
 FROM with_open
 GROUP BY day
