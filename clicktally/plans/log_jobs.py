@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.operators import metrics, ranking, referrers
+from clicktally.operators import metrics, ranking, referrers, sessions
 from clicktally.operators.counters import to_hash_entries
 from clicktally.operators.parse import category_clicks as keep_clicks
 from clicktally.operators.parse import parse_click_log as parse_lines
@@ -124,3 +124,8 @@ def hourly_category_clicks(spark: SparkSession, folder: str) -> DataFrame:
 def referrer_search_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per day, referrer host and decoded search term."""
     return referrers.referrer_search_terms(log_clicks(spark, folder))
+
+
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per visitor address: clicks with no pause of 30 minutes or more."""
+    return sessions.visitor_sessions(log_clicks(spark, folder))

@@ -124,3 +124,32 @@ def test_referrer_search_terms_against_python(spark):
            for r in log_jobs.referrer_search_terms(spark, folder).collect()}
     assert got == dict(want)
     assert got
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 3600, 86400 * 40])
+def test_visitor_sessions_against_a_plain_sort(spark, bucket_seconds):
+    from clicktally.operators.sessions import visitor_sessions
+    from tests.model import parse, read_rows
+
+    folder = data_dir("sf0.01")
+    times = {}
+    for row in read_rows(folder, "access_log"):
+        rec, _ = parse(row["value"])
+        if rec is not None and rec["category_id"] != 0:
+            times.setdefault(rec["ip"], []).append(rec["event_time"])
+    want = set()
+    for ip, ts in times.items():
+        ts.sort()
+        start = prev = ts[0]
+        n = 0
+        for t in ts:
+            if (t - prev).total_seconds() >= 1800:
+                want.add((ip, start, prev, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        want.add((ip, start, prev, n))
+    clicks = log_jobs.log_clicks(spark, folder)
+    got = {(r.ip, r.session_start, r.session_end, r.clicks)
+           for r in visitor_sessions(clicks, bucket_seconds=bucket_seconds).collect()}
+    assert got == want
