@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.text import decode_utf8
 from clicktally.operators.ordering import with_previous
+from clicktally.sources.kafka import starting_offsets_json
 
 PARTITION_KEYS = ("topic", "partition")
 # Offsets per bucket when looking up a record's predecessor in its partition.
@@ -51,6 +52,21 @@ def resume_offsets(commits: DataFrame, group: str) -> DataFrame:
     return latest.select(*PARTITION_KEYS, F.col("committed").alias("start_offset"))
 
 
+def kafka_resume_offsets(commits: DataFrame, group: str, partitions: DataFrame | None = None) -> str:
+    """The Kafka ``startingOffsets`` option that resumes where ``group`` stopped.
+
+    ``partitions`` (``topic, partition``) lists every partition to read;
+    those without a commit of the group start at their end (``-1``).  The
+    result has one entry per topic partition, a size bounded by the topics'
+    partition counts, so it is collected to the Spark driver.
+    """
+    starts = resume_offsets(commits, group)
+    if partitions is not None:
+        starts = partitions.select(*PARTITION_KEYS).distinct().join(starts, list(PARTITION_KEYS), "left") \
+            .select(*PARTITION_KEYS, F.coalesce("start_offset", F.lit(-1)).alias("start_offset"))
+    return starting_offsets_json((r.topic, r.partition, r.start_offset) for r in starts.collect())
+
+
 def records_from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after each partition's start offset.
 

@@ -114,3 +114,20 @@ def test_arrival_delay_quantiles_within_rank_error(spark):
         hi = sum(v <= r.delay_seconds for v in values)
         target = r.quantile * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_kafka_resume_offsets_for_a_group(spark):
+    import json
+
+    folder = data_dir("sf0.01")
+    commits = spark.read.parquet(folder + "/offset_commits.parquet")
+    partitions = topic_jobs.topic_records(spark, folder).select("topic", "partition")
+    spec = json.loads(topics.kafka_resume_offsets(commits, "clickstats", partitions))
+    latest = {}
+    for c in read_rows(folder, "offset_commits"):
+        if c["group_id"] == "clickstats":
+            key = (c["topic"], c["partition"])
+            latest[key] = max(latest.get(key, (c["committed_at"], c["offset"])), (c["committed_at"], c["offset"]))
+    for r in {(r["topic"], r["partition"]) for r in records("sf0.01")}:
+        want = latest[r][1] if r in latest else -1
+        assert spec[r[0]][str(r[1])] == want
