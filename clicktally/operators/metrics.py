@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.clicks import referrer_host
 
-COUNTER_COLUMNS = ("dimension", "day", "member", "clicks")
 DIMENSIONS = ("category", "referrer", "area")
 
 

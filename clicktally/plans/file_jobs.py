@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktally.operators.metrics import daily_counters
 from clicktally.operators.parse import category_clicks, parse_click_log, rejected_lines
