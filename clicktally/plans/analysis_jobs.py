@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktally.operators import approx, bots, forecast
 from clicktally.plans.log_jobs import daily_category_clicks, log_clicks, parsed_log
+from clicktally.session import checkpoint_root
 
 
 def approx_daily_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,7 +18,15 @@ def approx_top_referrer_hosts(spark: SparkSession, folder: str, phi: float = 0.0
 
 
 def category_click_forecast(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
-    return forecast.category_click_forecast(daily_category_clicks(spark, folder), horizon_days)
+    """Next days' clicks per category.
+
+    The daily table (one row per day and category) is checkpointed to the
+    shared checkpoint folder, so the log is scanned once although the
+    forecast reads the table twice.
+    """
+    checkpoint_root(spark)
+    daily = daily_category_clicks(spark, folder).checkpoint()
+    return forecast.category_click_forecast(daily, horizon_days)
 
 
 def bot_visitor_detection(spark: SparkSession, folder: str) -> DataFrame:
