@@ -46,3 +46,24 @@ def visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds:
         ((F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000))
         .cast("bigint").alias("duration_seconds"),
     )
+
+
+def session_summary(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per day of session start (UTC): sessions, their clicks, and approximate length quantiles.
+
+    ``median_seconds`` and ``p90_seconds`` come from ``percentile_approx``,
+    whose rank error is at most ``1 / accuracy`` of the day's sessions.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("session_start") / 86400).cast("int"))
+    lengths = F.percentile_approx("duration_seconds", [0.5, 0.9], accuracy)
+    per_day = sessions.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("clicks").cast("bigint").alias("clicks"),
+        lengths.alias("_q"),
+    )
+    return per_day.select(
+        "day", "sessions", "clicks",
+        (F.col("clicks") / F.col("sessions")).cast("double").alias("clicks_per_session"),
+        F.get("_q", 0).cast("bigint").alias("median_seconds"),
+        F.get("_q", 1).cast("bigint").alias("p90_seconds"),
+    )

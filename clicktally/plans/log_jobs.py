@@ -129,3 +129,8 @@ def referrer_search_terms(spark: SparkSession, folder: str) -> DataFrame:
 def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per visitor address: clicks with no pause of 30 minutes or more."""
     return sessions.visitor_sessions(log_clicks(spark, folder))
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: sessions, clicks per session and session length quantiles."""
+    return sessions.session_summary(sessions.visitor_sessions(log_clicks(spark, folder)))

@@ -153,3 +153,27 @@ def test_visitor_sessions_against_a_plain_sort(spark, bucket_seconds):
     got = {(r.ip, r.session_start, r.session_end, r.clicks)
            for r in visitor_sessions(clicks, bucket_seconds=bucket_seconds).collect()}
     assert got == want
+
+
+def test_session_summary_counts_and_quantiles(spark):
+    from clicktally.operators.sessions import session_summary, visitor_sessions
+
+    folder = data_dir("sf0.01")
+    sessions = visitor_sessions(log_jobs.log_clicks(spark, folder))
+    rows = sessions.collect()
+    by_day = {}
+    for r in rows:
+        day = r.session_start.date()
+        by_day.setdefault(day, []).append(r)
+    got = {r.day: r for r in session_summary(sessions).collect()}
+    assert set(got) == set(by_day)
+    for day, items in by_day.items():
+        g = got[day]
+        assert g.sessions == len(items)
+        assert g.clicks == sum(s.clicks for s in items)
+        lengths = sorted(s.duration_seconds for s in items)
+        n = len(lengths)
+        for q, value in ((0.5, g.median_seconds), (0.9, g.p90_seconds)):
+            lo = sum(v < value for v in lengths)
+            hi = sum(v <= value for v in lengths)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
