@@ -264,3 +264,20 @@ def test_publishing_after_each_batch_reaches_the_final_totals(spark, work):
                 published[key] = max(published.get(key, 0), int(v))
     final = {(r.hash, r.field): r.clicks for r in to_hash_entries(store.totals()).collect()}
     assert published == final
+
+
+def test_update_mode_state_survives_a_restart(spark, work):
+    first = dict(list(FILE_LINES.items())[:2])
+    write_files(f"{work}/logs", first)
+
+    def run():
+        query = jobs.running_totals_stream(spark, f"{work}/logs", f"{work}/out", f"{work}/checkpoint",
+                                           files_per_trigger=1, trigger=NOW)
+        query.awaitTermination()
+
+    run()
+    assert counter_rows(jobs.latest_emitted(spark, f"{work}/out")) == counters(all_lines(first))
+    rest = dict(list(FILE_LINES.items())[2:])
+    write_files(f"{work}/logs", rest, start=dt.datetime(2025, 12, 21))
+    run()
+    assert counter_rows(jobs.latest_emitted(spark, f"{work}/out")) == counters(all_lines(FILE_LINES))
