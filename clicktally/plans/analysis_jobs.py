@@ -10,10 +10,12 @@ from clicktally.session import checkpoint_root
 
 
 def approx_daily_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and estimated distinct visitor addresses per day and category, cheap on the full log."""
     return approx.approx_daily_unique_visitors(log_clicks(spark, folder))
 
 
 def approx_top_referrer_hosts(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
+    """Referrer hosts with at least ``phi`` of a day's referrer clicks, found with one sketch per day."""
     return approx.approx_top_referrer_hosts(log_clicks(spark, folder), phi)
 
 
@@ -30,4 +32,5 @@ def category_click_forecast(spark: SparkSession, folder: str, horizon_days: int
 
 
 def bot_visitor_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitor addresses whose clicks look automated, with the signals that flagged them."""
     return bots.bot_visitors(parsed_log(spark, folder))

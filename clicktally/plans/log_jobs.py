@@ -22,10 +22,12 @@ from clicktally.sources.tables import ACCESS_LOG, read_table
 
 
 def parsed_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every access-log line parsed (the scan spread over the cores when it is under-split)."""
     return parse_lines(read_table(spark, folder, ACCESS_LOG, spread=True))
 
 
 def log_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """The click records of the access log."""
     return keep_clicks(parsed_log(spark, folder))
 
 
@@ -47,50 +49,62 @@ def category_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_category_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per day per content category: the category hash's counts."""
     return metrics.daily_category_clicks(log_clicks(spark, folder))
 
 
 def daily_referrer_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per day per referrer host, ``NoneRefer`` for clicks without a referrer."""
     return metrics.daily_referrer_clicks(log_clicks(spark, folder))
 
 
 def daily_area_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per day per visitor area, the area verbatim."""
     return metrics.daily_area_clicks(log_clicks(spark, folder))
 
 
 def daily_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """All three daily metrics as one counter table."""
     return metrics.daily_counters(log_clicks(spark, folder))
 
 
 def hash_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The counter table restated as store entries: hash, ``<yyyyMMdd>_<member>`` field, clicks."""
     return to_hash_entries(daily_counters(spark, folder))
 
 
 def daily_category_area_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per day, category and area: where each category's audience comes from."""
     return metrics.daily_category_area_clicks(log_clicks(spark, folder))
 
 
 def daily_category_referrer_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per day, category and referrer host: which sources feed which categories."""
     return metrics.daily_category_referrer_clicks(log_clicks(spark, folder))
 
 
 def daily_category_status_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per day, category and HTTP status: counted clicks that failed or redirected."""
     return metrics.daily_category_status_clicks(log_clicks(spark, folder))
 
 
 def daily_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and exact distinct visitor addresses per day and category."""
     return metrics.daily_unique_visitors(log_clicks(spark, folder))
 
 
 def cross_metric_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, whether the three metrics' totals agree (a false row means a bug)."""
     return metrics.cross_metric_consistency(log_clicks(spark, folder))
 
 
 def top_categories_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most clicked categories of each day, ties sharing a rank."""
     return ranking.top_per_day(daily_category_clicks(spark, folder), "category_id", k)
 
 
 def top_referrer_hosts_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` referrer hosts sending the most clicks each day, ties sharing a rank."""
     return ranking.top_per_day(daily_referrer_clicks(spark, folder), "referrer_host", k)
 
 
@@ -105,14 +119,17 @@ def top_visitors_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataF
 
 
 def daily_category_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day change of clicks per category."""
     return ranking.day_over_day_change(daily_category_clicks(spark, folder), "category_id")
 
 
 def cumulative_category_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Running total of clicks per category through the days."""
     return ranking.running_total(daily_category_clicks(spark, folder), "category_id")
 
 
 def daily_category_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of the day's clicks."""
     return ranking.share_of_day(daily_category_clicks(spark, folder), "category_id")
 
 

@@ -11,24 +11,30 @@ from clicktally.sources.tables import ACCESS_LOG, LOG_FILES, read_table
 
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line texts written more than once, which the counters count every time."""
     return quality.duplicate_lines(read_table(spark, folder, ACCESS_LOG))
 
 
 def duplicate_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Log files shipped twice, whose lines the counters would count again."""
     return quality.duplicate_log_files(read_table(spark, folder, ACCESS_LOG))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed lines per edge host and reason, with their share of the host's lines."""
     return quality.reject_summary(parsed_log(spark, folder), read_table(spark, folder, LOG_FILES))
 
 
 def late_clicks(spark: SparkSession, folder: str, grace_seconds: int = 3600) -> DataFrame:
+    """Per day, the clicks written in a log file opened well after them."""
     return quality.late_clicks(log_clicks(spark, folder), read_table(spark, folder, LOG_FILES), grace_seconds)
 
 
 def late_file_arrivals(spark: SparkSession, folder: str, grace_seconds: int = 3600) -> DataFrame:
+    """Log files that became available long after their rotation period ended."""
     return quality.late_file_arrivals(read_table(spark, folder, LOG_FILES), grace_seconds)
 
 
 def member_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Counter members that differ only in case, surrounding spaces or Unicode form."""
     return quality.member_variants(daily_counters(log_clicks(spark, folder)))

@@ -14,8 +14,10 @@ _HERE = Path(__file__).resolve().parent
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have a reference query."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
 def reference_sql(name: str) -> str:
+    """The reference query of job ``name``."""
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")

@@ -86,20 +86,25 @@ def kafka_time_range_backfill(spark: SparkSession, folder: str,
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each consumer group is behind the end of each partition it committed on."""
     return topic_ops.consumer_lag(topic_records(spark, folder), read_table(spark, folder, OFFSET_COMMITS))
 
 
 def offset_resets(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits that moved a group's position backwards, making records count again."""
     return topic_ops.offset_resets(read_table(spark, folder, OFFSET_COMMITS))
 
 
 def kafka_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Records repeating the previous record of their partition: producer retries."""
     return topic_ops.retry_duplicates(topic_records(spark, folder))
 
 
 def undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose value is missing or not valid UTF-8, with their sender."""
     return topic_ops.undecodable_messages(topic_records(spark, folder))
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles per topic of how long click lines take to reach it."""
     return topic_ops.arrival_delay_quantiles(parsed_lines(topic_records(spark, folder, spread=True)))
