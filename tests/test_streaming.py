@@ -281,3 +281,20 @@ def test_update_mode_state_survives_a_restart(spark, work):
     write_files(f"{work}/logs", rest, start=dt.datetime(2025, 12, 21))
     run()
     assert counter_rows(jobs.latest_emitted(spark, f"{work}/out")) == counters(all_lines(FILE_LINES))
+
+
+def test_opening_totals_are_loaded_once(spark, work):
+    records_archive(spark, work, TOPIC_BATCHES)
+    store = CounterStore(spark, f"{work}/store")
+    opening = spark.createDataFrame([("category", dt.date(2025, 12, 18), "7", 40),
+                                     ("area", dt.date(2025, 12, 1), "Valdoro", 3)], SCHEMA_COUNTERS)
+    store.load_opening(opening)
+    store.load_opening(opening)
+    store = run_topic_stream(spark, work)
+    want = counters(decoded(TOPIC_BATCHES))
+    want[("category", dt.date(2025, 12, 18), "7")] += 40
+    want[("area", dt.date(2025, 12, 1), "Valdoro")] += 3
+    assert counter_rows(store.totals()) == want
+
+
+SCHEMA_COUNTERS = "dimension STRING, day DATE, member STRING, clicks BIGINT"
