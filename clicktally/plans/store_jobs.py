@@ -15,7 +15,6 @@ from clicktally.operators.counters import (
     merge_counters,
     publish_diff as changed_entries,
     reconcile_counters,
-    replace_days,
     to_hash_entries,
 )
 from clicktally.operators.metrics import daily_counters
@@ -24,7 +23,7 @@ from clicktally.plans.log_jobs import log_clicks
 from clicktally.session import local_path, new_work_dir
 from clicktally.sinks.redis import CommandFileStore, export_hash_commands
 from clicktally.sinks.redis import publish_hashes as publish
-from clicktally.sinks.tables import read_written, write_counter_table, write_quarantine
+from clicktally.sinks.tables import read_written, upsert_days, write_counter_table, write_quarantine
 from clicktally.sources.snapshot import snapshot_counters as parse_snapshot
 from clicktally.sources.tables import HASH_SNAPSHOT, read_table
 
@@ -67,11 +66,17 @@ def counter_reconciliation(spark: SparkSession, folder: str, first: dt.date | st
 
 def recount_days_upsert(spark: SparkSession, folder: str, first: dt.date | str = OVERLAP_FIRST,
                         last: dt.date | str = OVERLAP_LAST, out: str | None = None) -> DataFrame:
-    """The stored counter table with the days ``first..last`` replaced by a recount."""
+    """The stored counter table with the days ``first..last`` replaced by a recount.
+
+    The store dump is written as a day-partitioned counter table, and only the
+    recounted days' partitions are then overwritten.
+    """
     stored, _ = _snapshot(spark, folder)
     out = out or new_work_dir(spark, "recount")
-    write_counter_table(replace_days(stored, _recount(spark, folder), first, last), out)
-    return read_written(spark, out).select("dimension", "day", "member", "clicks")
+    write_counter_table(stored, f"{out}/counters")
+    table = upsert_days(spark, f"{out}/counters", _recount(spark, folder), first, last,
+                        fallback=f"{out}/corrected")
+    return read_written(spark, table).select("dimension", "day", "member", "clicks")
 
 
 def publish_diff(spark: SparkSession, folder: str) -> DataFrame:

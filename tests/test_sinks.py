@@ -22,3 +22,24 @@ def test_rerun_replaces_written_days_only(spark):
     second = spark.createDataFrame([("area", D2, "", 5), ("area", D2, "x", 1)], SCHEMA)
     write_counter_table(second, path)
     assert rows_of(spark, path) == sorted([("category", D1, "7", 3), ("area", D2, "", 5), ("area", D2, "x", 1)])
+
+
+def test_upsert_replaces_only_recounted_days(spark):
+    from clicktally.sinks.tables import upsert_days
+
+    D0 = dt.date(2025, 12, 17)
+    base = tempfile.mkdtemp(prefix="upsert-")
+    stored = spark.createDataFrame([("category", D0, "7", 1), ("category", D1, "7", 2),
+                                    ("category", D2, "8", 3)], SCHEMA)
+    write_counter_table(stored, base + "/table")
+    recount = spark.createDataFrame([("category", D1, "7", 5), ("category", D1, "9", 1),
+                                     ("category", D2, "8", 4), ("category", D0, "7", 99)], SCHEMA)
+    path = upsert_days(spark, base + "/table", recount, D1, D2)
+    assert path == base + "/table"
+    assert rows_of(spark, path) == sorted([("category", D0, "7", 1), ("category", D1, "7", 5),
+                                           ("category", D1, "9", 1), ("category", D2, "8", 4)])
+    # A stored day of the range without recounted rows needs the fallback table.
+    only_d1 = spark.createDataFrame([("category", D1, "7", 6)], SCHEMA)
+    path = upsert_days(spark, base + "/table", only_d1, D1, D2, fallback=base + "/corrected")
+    assert path == base + "/corrected"
+    assert rows_of(spark, path) == sorted([("category", D0, "7", 1), ("category", D1, "7", 6)])
