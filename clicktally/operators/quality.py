@@ -132,3 +132,19 @@ def member_variants(counters: DataFrame) -> DataFrame:
         F.col("_variants") > 1
     )
     return canon.join(shared, ["dimension", "canonical"]).select("dimension", "canonical", "member", "clicks")
+
+
+def canonical_counters(counters: DataFrame) -> DataFrame:
+    """Counters with each member folded to its canonical form, so variants of one area or host count together.
+
+    The canonical form (trimmed, NFC, lower-cased) is computed once per
+    distinct member and joined back; the join is keyed by member, and the
+    result is summed per ``(dimension, day, canonical member)``.
+    """
+    members = counters.select("dimension", "member").distinct()
+    canonical = F.pandas_udf(canonical_members, "string")
+    mapping = members.withColumn("canonical", canonical(F.col("member")))
+    folded = counters.join(mapping, ["dimension", "member"])
+    return folded.groupBy("dimension", "day", F.col("canonical").alias("member")).agg(
+        F.sum("clicks").cast("bigint").alias("clicks")
+    )

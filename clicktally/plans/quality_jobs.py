@@ -38,3 +38,8 @@ def late_file_arrivals(spark: SparkSession, folder: str, grace_seconds: int = 36
 def member_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Counter members that differ only in case, surrounding spaces or Unicode form."""
     return quality.member_variants(daily_counters(log_clicks(spark, folder)))
+
+
+def canonical_daily_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counters with members folded to their canonical form (see ``member_variants``)."""
+    return quality.canonical_counters(daily_counters(log_clicks(spark, folder)))

@@ -27,3 +27,13 @@ def test_member_variants(spark):
         assert got == want
         if scale == "sf0.01":
             assert got
+
+
+def test_canonical_daily_counters(spark):
+    folder = data_dir("odd")
+    want = Counter()
+    for (dim, day, member), n in counters(r["value"] for r in read_rows(folder, "access_log")).items():
+        want[(dim, day, canonical(member))] += n
+    got = {(r.dimension, r.day, r.member): r.clicks
+           for r in quality_jobs.canonical_daily_counters(spark, folder).collect()}
+    assert got == dict(want)
