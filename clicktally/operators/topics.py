@@ -116,8 +116,10 @@ def retry_duplicates(records: DataFrame, bucket_offsets: int = OFFSET_BUCKET) ->
         list(PARTITION_KEYS), ["offset"], ["value", "timestamp"], bucket,
     )
     delay_us = F.unix_micros("timestamp") - F.unix_micros("previous_timestamp")
+    # A copy of a record (same offset) is not its own predecessor.
     return with_prev.where(
         F.col("value").isNotNull() & (F.col("value") == F.col("previous_value"))
+        & (F.col("previous_offset") < F.col("offset"))
     ).select(
         *PARTITION_KEYS, "offset", "previous_offset",
         F.floor(delay_us / F.lit(1000)).cast("bigint").alias("delay_ms"),

@@ -10,4 +10,4 @@ WITH ordered AS (
 SELECT topic, partition, "offset", previous_offset,
        CAST(floor((epoch_us(timestamp) - epoch_us(previous_timestamp)) / 1000) AS BIGINT) AS delay_ms
 FROM ordered
-WHERE value IS NOT NULL AND value = previous_value
+WHERE value IS NOT NULL AND value = previous_value AND previous_offset < "offset"

@@ -131,3 +131,19 @@ def test_kafka_resume_offsets_for_a_group(spark):
     for r in {(r["topic"], r["partition"]) for r in records("sf0.01")}:
         want = latest[r][1] if r in latest else -1
         assert spec[r[0]][str(r[1])] == want
+
+
+def test_retry_duplicates_with_copies_and_gaps(spark):
+    from clicktally.sources.kafka import RECORD_SCHEMA
+
+    t = dt.datetime(2025, 12, 18, 0, 0, 0)
+    ms = dt.timedelta(milliseconds=1)
+    # Made-up records: offset 2 is stored twice (a copy), offset 4 is missing.
+    rows = [("web-clicks", 0, 1, None, b"a", t, 0), ("web-clicks", 0, 2, None, b"a", t + 1500 * ms, 0),
+            ("web-clicks", 0, 2, None, b"a", t + 1500 * ms, 0), ("web-clicks", 0, 3, None, b"b", t + 2000 * ms, 0),
+            ("web-clicks", 0, 5, None, b"b", t + 2999 * ms, 0), ("web-clicks", 0, 6, None, None, t, 0),
+            ("web-clicks", 0, 7, None, None, t, 0), ("app-clicks", 0, 1, None, b"b", t, 0)]
+    df = spark.createDataFrame(rows, RECORD_SCHEMA)
+    for width in (1, 2, 1000):
+        got = sorted(tuple(r) for r in topics.retry_duplicates(df, bucket_offsets=width).collect())
+        assert got == [("web-clicks", 0, 2, 1, 1500), ("web-clicks", 0, 5, 3, 999)]
