@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktally.operators import approx, bots, forecast
-from clicktally.plans.log_jobs import daily_category_clicks, log_clicks, parsed_log
+from clicktally.plans.log_jobs import daily_category_clicks, line_clicks, parsed_log
 from clicktally.session import checkpoint_root
 
 
 def approx_daily_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks and estimated distinct visitor addresses per day and category, cheap on the full log."""
-    return approx.approx_daily_unique_visitors(log_clicks(spark, folder))
+    return approx.approx_daily_unique_visitors(line_clicks(spark, folder))
 
 
 def approx_top_referrer_hosts(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
     """Referrer hosts with at least ``phi`` of a day's referrer clicks, found with one sketch per day."""
-    return approx.approx_top_referrer_hosts(log_clicks(spark, folder), phi)
+    return approx.approx_top_referrer_hosts(line_clicks(spark, folder), phi)
 
 
 def category_click_forecast(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:

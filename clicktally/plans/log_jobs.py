@@ -31,6 +31,15 @@ def log_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return keep_clicks(parsed_log(spark, folder))
 
 
+def line_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """The click records without their file positions, for jobs that only count.
+
+    Only the line text is read from the table.
+    """
+    lines = read_table(spark, folder, ACCESS_LOG, spread=True).select("value")
+    return keep_clicks(parse_lines(lines), keys=())
+
+
 def parse_click_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every access-log line as a typed click record, or with the reason it is malformed."""
     return parsed_log(spark, folder)
@@ -50,22 +59,22 @@ def category_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_category_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per day per content category: the category hash's counts."""
-    return metrics.daily_category_clicks(log_clicks(spark, folder))
+    return metrics.daily_category_clicks(line_clicks(spark, folder))
 
 
 def daily_referrer_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per day per referrer host, ``NoneRefer`` for clicks without a referrer."""
-    return metrics.daily_referrer_clicks(log_clicks(spark, folder))
+    return metrics.daily_referrer_clicks(line_clicks(spark, folder))
 
 
 def daily_area_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per day per visitor area, the area verbatim."""
-    return metrics.daily_area_clicks(log_clicks(spark, folder))
+    return metrics.daily_area_clicks(line_clicks(spark, folder))
 
 
 def daily_counters(spark: SparkSession, folder: str) -> DataFrame:
     """All three daily metrics as one counter table."""
-    return metrics.daily_counters(log_clicks(spark, folder))
+    return metrics.daily_counters(line_clicks(spark, folder))
 
 
 def hash_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,27 +84,27 @@ def hash_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_category_area_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per day, category and area: where each category's audience comes from."""
-    return metrics.daily_category_area_clicks(log_clicks(spark, folder))
+    return metrics.daily_category_area_clicks(line_clicks(spark, folder))
 
 
 def daily_category_referrer_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per day, category and referrer host: which sources feed which categories."""
-    return metrics.daily_category_referrer_clicks(log_clicks(spark, folder))
+    return metrics.daily_category_referrer_clicks(line_clicks(spark, folder))
 
 
 def daily_category_status_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per day, category and HTTP status: counted clicks that failed or redirected."""
-    return metrics.daily_category_status_clicks(log_clicks(spark, folder))
+    return metrics.daily_category_status_clicks(line_clicks(spark, folder))
 
 
 def daily_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks and exact distinct visitor addresses per day and category."""
-    return metrics.daily_unique_visitors(log_clicks(spark, folder))
+    return metrics.daily_unique_visitors(line_clicks(spark, folder))
 
 
 def cross_metric_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, whether the three metrics' totals agree (a false row means a bug)."""
-    return metrics.cross_metric_consistency(log_clicks(spark, folder))
+    return metrics.cross_metric_consistency(line_clicks(spark, folder))
 
 
 def top_categories_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -110,7 +119,7 @@ def top_referrer_hosts_per_day(spark: SparkSession, folder: str, k: int = 10) ->
 
 def top_visitors_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The addresses with the most clicks each day, with their share of the day's clicks."""
-    per_ip = metrics.count_by(log_clicks(spark, folder), "day", "ip")
+    per_ip = metrics.count_by(line_clicks(spark, folder), "day", "ip")
     top = ranking.top_per_day(per_ip, "ip", k)
     day_totals = per_ip.groupBy("day").agg(F.sum("clicks").alias("_total"))
     return top.join(day_totals, "day").select(
@@ -135,19 +144,19 @@ def daily_category_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_category_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per day, UTC hour and category, for intraday views."""
-    return metrics.hourly_category_clicks(log_clicks(spark, folder))
+    return metrics.hourly_category_clicks(line_clicks(spark, folder))
 
 
 def referrer_search_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per day, referrer host and decoded search term."""
-    return referrers.referrer_search_terms(log_clicks(spark, folder))
+    return referrers.referrer_search_terms(line_clicks(spark, folder))
 
 
 def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per visitor address: clicks with no pause of 30 minutes or more."""
-    return sessions.visitor_sessions(log_clicks(spark, folder))
+    return sessions.visitor_sessions(line_clicks(spark, folder))
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: sessions, clicks per session and session length quantiles."""
-    return sessions.session_summary(sessions.visitor_sessions(log_clicks(spark, folder)))
+    return sessions.session_summary(sessions.visitor_sessions(line_clicks(spark, folder)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktally.operators import quality
 from clicktally.operators.metrics import daily_counters
-from clicktally.plans.log_jobs import log_clicks, parsed_log
+from clicktally.plans.log_jobs import line_clicks, log_clicks, parsed_log
 from clicktally.sources.tables import ACCESS_LOG, LOG_FILES, read_table
 
 
@@ -37,9 +37,9 @@ def late_file_arrivals(spark: SparkSession, folder: str, grace_seconds: int = 36
 
 def member_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Counter members that differ only in case, surrounding spaces or Unicode form."""
-    return quality.member_variants(daily_counters(log_clicks(spark, folder)))
+    return quality.member_variants(daily_counters(line_clicks(spark, folder)))
 
 
 def canonical_daily_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counters with members folded to their canonical form (see ``member_variants``)."""
-    return quality.canonical_counters(daily_counters(log_clicks(spark, folder)))
+    return quality.canonical_counters(daily_counters(line_clicks(spark, folder)))

@@ -19,7 +19,7 @@ from clicktally.operators.counters import (
 )
 from clicktally.operators.metrics import daily_counters
 from clicktally.plans.log_jobs import hash_entries as log_hash_entries
-from clicktally.plans.log_jobs import log_clicks
+from clicktally.plans.log_jobs import line_clicks
 from clicktally.session import local_path, new_work_dir
 from clicktally.sinks.redis import CommandFileStore, export_hash_commands
 from clicktally.sinks.redis import publish_hashes as publish
@@ -37,7 +37,7 @@ def _snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _recount(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_counters(log_clicks(spark, folder))
+    return daily_counters(line_clicks(spark, folder))
 
 
 def snapshot_counters(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from clicktally.operators import topics as topic_ops
 from clicktally.operators.counters import merge_counters as add_counters
 from clicktally.operators.metrics import daily_counters
 from clicktally.operators.parse import category_clicks, parse_click_log
-from clicktally.plans.log_jobs import log_clicks
+from clicktally.plans.log_jobs import line_clicks
 from clicktally.session import new_work_dir
 from clicktally.sinks.tables import read_written, write_quarantine
 from clicktally.sources.kafka import DEFAULT_TOPICS, kafka_lines as decode_records
@@ -65,7 +65,7 @@ def kafka_batch_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of the log files' counters and the topic's counters."""
-    from_files = daily_counters(log_clicks(spark, folder))
+    from_files = daily_counters(line_clicks(spark, folder))
     from_topic = counters_of_records(topic_records(spark, folder, spread=True))
     return add_counters(from_files, from_topic)
 
