@@ -32,7 +32,7 @@ from clicktally.llm.arrays import SliceHashes, binary_column, byte_class, column
 from clicktally.session import new_work_dir
 
 END_ID = 2
-_CACHED_CHUNKS = 3_000_000
+_CACHED_CHUNKS = 1_500_000
 
 # A byte-level tokenizer never joins white space to the letter or sign before it,
 # so a text can be cut there and its chunks encoded one by one.  Bytes that may
@@ -174,8 +174,8 @@ def _encoded(docs: DataFrame, encoder: ChunkEncoder) -> DataFrame:
 def _count_ids(width: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1, np.int64)
-        for batch in batches:
-            more = np.bincount(column_bytes(batch.column(0))[0].view(width))
+        for _, data, _ in pieces(batches, "ids"):
+            more = np.bincount(data.view(width))
             if len(more) > len(counts):
                 more, counts = counts, more
             counts[:len(more)] += more
@@ -189,13 +189,12 @@ def _pack(width: str, ranked: Broadcast, schema: T.StructType):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank_of = np.zeros(int(ranked.value.max()) + 1, np.uint32)
         rank_of[ranked.value] = np.arange(len(ranked.value))
-        for batch in batches:
-            data, offsets = column_bytes(batch.column("ids"))
+        for rows, data, offsets in pieces(batches, "ids"):
             ranks = rank_of[data.view(width)]
             ends = offsets // np.dtype(width).itemsize
             control, control_ends, data, data_ends = encode_ranks(ranks, ends)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(ends), pa.int64()),
+                [rows.column("doc_id"), pa.array(np.diff(ends), pa.int64()),
                  binary_column(control, control_ends), binary_column(data, data_ends)], names=schema.names)
 
     return run
@@ -261,11 +260,11 @@ def decoded(tokens: DataFrame, folder: str, column: T.StructField, use) -> DataF
     schema = T.StructType([*(tokens.schema[name] for name in ("doc_id", "start", "n_tokens")), column])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch.column("n_tokens").to_numpy()
-            ranks = decode_ranks(column_bytes(batch.column("control"))[0], column_bytes(batch.column("data"))[0], sizes)
-            found = [use(ids) for ids in np.split(ids_by_rank.value[ranks], np.cumsum(sizes)[:-1])] if len(sizes) else []
-            kept = batch.select(["doc_id", "start", "n_tokens"])
+        for rows, data, _ in pieces(batches, "data"):
+            sizes = rows.column("n_tokens").to_numpy()
+            ranks = decode_ranks(column_bytes(rows.column("control"))[0], data, sizes)
+            found = [use(ids) for ids in np.split(ids_by_rank.value[ranks], np.cumsum(sizes)[:-1])]
+            kept = rows.select(["doc_id", "start", "n_tokens"])
             yield kept.append_column(column.name, pa.array(found, pa.int64() if column.dataType == T.LongType() else None))
 
     return tokens.mapInArrow(run, schema)

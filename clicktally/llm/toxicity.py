@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 _DECAY = 0.6
 _SPAN = 9
 _LETTERS = 32
-_CACHED_WORDS = 2_000_000
+_CACHED_WORDS = 500_000
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 # Signs, digits, and the lead bytes of wider letters, which their other bytes tell apart.
