@@ -13,7 +13,9 @@ all lines is combined map-side, never gathered into one task):
 
 An address is flagged when its peak rate or its automated-agent share passes
 a threshold, when it walks the catalogue at volume, or when it is active
-around the clock on several days; ``reasons`` lists which.
+around the clock on several days; ``reasons`` lists which.  An address that
+shows different browsers is shared by several people, who together may well be
+active all day.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ def bot_visitors(parsed: DataFrame, max_per_minute: int = 20, max_agent_share: f
         "ip", "category_id",
         F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 60) * 60).alias("_minute"),
         F.coalesce(agent.rlike(AUTOMATED_AGENT), F.lit(False)).cast("int").alias("_automated"),
+        F.when(~agent.rlike(AUTOMATED_AGENT), agent).alias("_browser"),
     )
     per_minute = rows.groupBy("ip", "_minute").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_automated").alias("_automated")
@@ -49,12 +52,15 @@ def bot_visitors(parsed: DataFrame, max_per_minute: int = 20, max_agent_share: f
         F.count_distinct(F.floor(F.unix_seconds("_minute") / 3600)).alias("_hours"),
         F.count_distinct(F.floor(F.unix_seconds("_minute") / 86400)).alias("active_days"),
     )
-    spread = rows.groupBy("ip").agg(F.count_distinct("category_id").alias("categories"))
+    spread = rows.groupBy("ip").agg(
+        F.count_distinct("category_id").alias("categories"),
+        F.coalesce(F.min("_browser") < F.max("_browser"), F.lit(False)).alias("_shared"),
+    )
     features = rates.join(spread, "ip").select(
         "ip", F.col("clicks").cast("bigint"), "peak_per_minute", "active_minutes", "active_days",
         (F.col("_hours") / F.col("active_days")).alias("hours_per_day"), "categories",
         (F.col("_automated") / F.col("clicks")).alias("automated_agent_share"),
-        (F.col("categories") / F.col("clicks")).alias("categories_per_click"),
+        (F.col("categories") / F.col("clicks")).alias("categories_per_click"), "_shared",
     )
     reasons = F.filter(
         F.array(
@@ -62,7 +68,7 @@ def bot_visitors(parsed: DataFrame, max_per_minute: int = 20, max_agent_share: f
             F.when(F.col("automated_agent_share") > max_agent_share, F.lit("agent")),
             F.when((F.col("clicks") >= min_walk_clicks)
                    & (F.col("categories_per_click") >= min_categories_per_click), F.lit("catalogue_walk")),
-            F.when((F.col("active_days") >= min_days) & (F.col("hours_per_day") >= min_hours_per_day),
+            F.when(~F.col("_shared") & (F.col("active_days") >= min_days) & (F.col("hours_per_day") >= min_hours_per_day),
                    F.lit("around_the_clock")),
         ),
         lambda r: r.isNotNull(),

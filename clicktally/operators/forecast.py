@@ -28,9 +28,9 @@ def category_click_forecast(daily: DataFrame, horizon_days: int = 7, history_day
                 " history_days INT, slope DOUBLE")
     first_day = F.date_sub(F.lit(last_day), history_days - 1)
     recent = daily.where(F.col("day") >= first_day)
-    # Each category's calendar runs from its first day in the window to the
-    # last day in the data; at most history_days rows per category.
-    spans = recent.groupBy("category_id").agg(F.min("day").alias("_from"))
+    # Each category's calendar runs from its first day, or the window's if that is
+    # later, to the last day in the data: a category that fell silent has zeros.
+    spans = daily.groupBy("category_id").agg(F.greatest(F.min("day"), first_day).alias("_from"))
     calendar = spans.select(
         "category_id", F.explode(F.sequence("_from", F.lit(last_day))).alias("day")
     )

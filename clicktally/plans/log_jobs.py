@@ -22,8 +22,8 @@ from clicktally.sources.tables import ACCESS_LOG, read_table
 
 
 def parsed_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Every access-log line parsed (the scan spread over the cores when it is under-split)."""
-    return parse_lines(read_table(spark, folder, ACCESS_LOG, spread=True))
+    """Every access-log line parsed."""
+    return parse_lines(read_table(spark, folder, ACCESS_LOG))
 
 
 def log_clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def line_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
     Only the line text is read from the table.
     """
-    lines = read_table(spark, folder, ACCESS_LOG, spread=True).select("value")
+    lines = read_table(spark, folder, ACCESS_LOG).select("value")
     return keep_clicks(parse_lines(lines), keys=())
 
 

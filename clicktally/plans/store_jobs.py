@@ -74,9 +74,8 @@ def recount_days_upsert(spark: SparkSession, folder: str, first: dt.date | str =
     stored, _ = _snapshot(spark, folder)
     out = out or new_work_dir(spark, "recount")
     write_counter_table(stored, f"{out}/counters")
-    table = upsert_days(spark, f"{out}/counters", _recount(spark, folder), first, last,
-                        fallback=f"{out}/corrected")
-    return read_written(spark, table).select("dimension", "day", "member", "clicks")
+    upsert_days(spark, f"{out}/counters", _recount(spark, folder), first, last)
+    return read_written(spark, f"{out}/counters").select("dimension", "day", "member", "clicks")
 
 
 def publish_diff(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,26 +31,18 @@ def read_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def upsert_days(spark: SparkSession, table: str, recount: DataFrame, first, last,
-                fallback: str | None = None) -> str:
+def upsert_days(spark: SparkSession, table: str, recount: DataFrame, first, last) -> None:
     """Replace the days ``first..last`` of the day-partitioned counter table at ``table`` by ``recount``.
 
-    Only those days' partitions are rewritten (dynamic partition overwrite);
-    all other days stay as stored.  An overwrite cannot empty a partition, so
-    when a stored day of the range has no recounted rows at all, the whole
-    corrected table is written to ``fallback`` instead and that path is
-    returned.  The lists of days compared are bounded by the calendar.
+    Only those days' partitions are rewritten; all other days stay as stored.  A
+    stored day without recounted rows gets an empty partition.  The lists of days
+    compared are bounded by the calendar.
     """
     in_range = F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     checkpoint_root(spark)
     fresh = recount.where(in_range).select("dimension", "day", "member", "clicks").checkpoint()
     stored_days = {r.day for r in spark.read.parquet(table).where(in_range).select("day").distinct().collect()}
     fresh_days = {r.day for r in fresh.select("day").distinct().collect()}
-    if stored_days <= fresh_days:
-        write_counter_table(fresh, table)
-        return table
-    if fallback is None:
-        raise ValueError(f"days {sorted(stored_days - fresh_days)} would be emptied; give a fallback path")
-    stored = spark.read.parquet(table).select("dimension", "day", "member", "clicks")
-    write_counter_table(stored.where(~in_range).unionByName(fresh), fallback)
-    return fallback
+    write_counter_table(fresh, table)
+    for day in sorted(stored_days - fresh_days):
+        fresh.drop("day").limit(0).write.mode("overwrite").parquet(f"{table}/day={day}")

@@ -19,6 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+# Longer than any log is kept.
+NO_AGE_LIMIT = "36500d"
+
+
 def _root_prefix(root: str) -> str:
     root = root.rstrip("/")
     if "://" in root or root.startswith("file:"):
@@ -85,15 +89,16 @@ def read_log_lines(spark: SparkSession, root: str, streaming: bool = False,
 
 
 def stream_log_lines(spark: SparkSession, root: str, files_per_trigger: int = 1,
-                     max_file_age: str = "7d") -> DataFrame:
+                     max_file_age: str = NO_AGE_LIMIT) -> DataFrame:
     """New files below ``root`` as a stream of lines, oldest files first.
 
     Columns are ``file, _path, _block, value``; a micro-batch handler gives
     the lines their numbers with :func:`number_lines` and then drops the two
-    scan columns.  Files older than ``max_file_age`` relative to the
-    newest file read are not picked up (the source forgets files past that
-    age, which bounds its memory); deliver late files with a fresh
-    modification time.
+    scan columns.  However late a file comes, it is read: by default no file is
+    too old.  The source then remembers every file it has read, a few hundred
+    bytes each in the driver and the checkpoint; where that is too much, set
+    ``max_file_age`` to more than the longest delay.  Files that are older than
+    the newest one read by more than that are skipped.
     """
     raw = (_text_reader(spark.readStream, root)
            .option("maxFilesPerTrigger", str(files_per_trigger))

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.operators.metrics import DIMENSIONS, daily_counters
 from clicktally.operators.parse import category_clicks, parse_click_log
-from clicktally.sources.files import stream_log_lines
+from clicktally.sources.files import NO_AGE_LIMIT, stream_log_lines
 from clicktally.sources.kafka import DEFAULT_TOPICS, kafka_lines
 from clicktally.streaming.counting import BatchHook, start_counting
 from clicktally.streaming.store import CounterStore
@@ -54,12 +54,12 @@ def count_topic_stream(records: DataFrame, store: CounterStore, checkpoint: str,
 
 def count_log_stream(spark: SparkSession, log_root: str, store: CounterStore, checkpoint: str, *,
                      files_per_trigger: int = 1, trigger: dict | None = None,
-                     max_file_age: str = "7d", after_write: BatchHook | None = None,
-                     publish: Callable | None = None) -> StreamingQuery:
+                     max_file_age: str = NO_AGE_LIMIT, after_write: BatchHook | None = None,
+                     publish: Callable | None = None, compact_every: int | None = None) -> StreamingQuery:
     """Count each newly completed log file below ``log_root`` into ``store``."""
     lines = stream_log_lines(spark, log_root, files_per_trigger, max_file_age)
     return start_counting(lines, store, checkpoint, value_col="value", keys=("file", "line_no"),
-                          trigger=trigger, after_write=after_write, publish=publish)
+                          trigger=trigger, after_write=after_write, publish=publish, compact_every=compact_every)
 
 
 def metric_totals(store: CounterStore, dimension: str) -> DataFrame:
@@ -71,7 +71,7 @@ def metric_totals(store: CounterStore, dimension: str) -> DataFrame:
 
 def running_totals_stream(spark: SparkSession, log_root: str, out: str, checkpoint: str, *,
                           files_per_trigger: int = 1, trigger: dict | None = None,
-                          max_file_age: str = "7d") -> StreamingQuery:
+                          max_file_age: str = NO_AGE_LIMIT) -> StreamingQuery:
     """Per-day totals kept in the query's state, changed rows emitted each trigger.
 
     There is no watermark, so no key is ever dropped however late a click;

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktally.operators.ordering import with_previous
-from clicktally.sources.tables import spread_scan
 
 
 @pytest.mark.parametrize("width", [1, 3, 50, 10_000])
@@ -27,12 +26,3 @@ def test_previous_row_matches_sorted_order(spark, width):
             want[(part, r[1])] = prev
             prev = (r[1], r[2])
     assert got == want
-
-
-def test_spread_scan_leaves_well_split_inputs_alone(spark):
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread_scan(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_scan(narrow)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))

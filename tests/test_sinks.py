@@ -34,12 +34,11 @@ def test_upsert_replaces_only_recounted_days(spark):
     write_counter_table(stored, base + "/table")
     recount = spark.createDataFrame([("category", D1, "7", 5), ("category", D1, "9", 1),
                                      ("category", D2, "8", 4), ("category", D0, "7", 99)], SCHEMA)
-    path = upsert_days(spark, base + "/table", recount, D1, D2)
-    assert path == base + "/table"
+    path = base + "/table"
+    upsert_days(spark, path, recount, D1, D2)
     assert rows_of(spark, path) == sorted([("category", D0, "7", 1), ("category", D1, "7", 5),
                                            ("category", D1, "9", 1), ("category", D2, "8", 4)])
-    # A stored day of the range without recounted rows needs the fallback table.
+    # A stored day of the range without recounted rows is emptied.
     only_d1 = spark.createDataFrame([("category", D1, "7", 6)], SCHEMA)
-    path = upsert_days(spark, base + "/table", only_d1, D1, D2, fallback=base + "/corrected")
-    assert path == base + "/corrected"
+    upsert_days(spark, path, only_d1, D1, D2)
     assert rows_of(spark, path) == sorted([("category", D0, "7", 1), ("category", D1, "7", 6)])

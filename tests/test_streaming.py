@@ -205,7 +205,7 @@ def test_compaction_keeps_totals_and_folds_later_batches(spark, work):
     assert counter_rows(store.totals()) == counters(decoded(TOPIC_BATCHES))
     assert store.compact() == 2
     assert counter_rows(store.totals()) == counters(decoded(TOPIC_BATCHES))
-    days = {r.day for r in spark.read.parquet(store.snapshot_path(2)).collect()}
+    days = {r.day for r in spark.read.parquet(store.snapshot_path(*store.latest())).collect()}
     assert days == {dt.date(2025, 12, 18), dt.date(2025, 12, 17)}
 
 
@@ -298,3 +298,25 @@ def test_opening_totals_are_loaded_once(spark, work):
 
 
 SCHEMA_COUNTERS = "dimension STRING, day DATE, member STRING, clicks BIGINT"
+
+
+def test_streams_that_compact_at_once_lose_nothing(spark, work):
+    one, two = CounterStore(spark, f"{work}/store"), CounterStore(spark, f"{work}/store")
+    counts = spark.createDataFrame([("category", dt.date(2026, 1, 1), "7", 10)], one.deltas().drop("stream", "batch_id").schema)
+    one.write_deltas("a", 0, counts)
+    two.write_deltas("b", 0, counts)
+    # Both compactions begin before either is seen by the other.
+    two.latest = lambda: None
+    one.compact({"a": 0})
+    two.compact({"b": 0})
+    assert [r.clicks for r in one.totals().collect()] == [20]
+
+
+def test_a_failed_read_of_the_counts_is_no_empty_store(spark, work):
+    store = CounterStore(spark, f"{work}/store")
+    assert store.totals().collect() == []
+    os.makedirs(f"{work}/store/deltas/stream=a/batch_id=0")
+    with open(f"{work}/store/deltas/stream=a/batch_id=0/part-0.parquet", "w") as file:
+        file.write("made-up damaged file")
+    with pytest.raises(Exception):
+        store.totals().collect()
