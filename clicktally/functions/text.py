@@ -48,3 +48,8 @@ def decode_utf8(col: Column) -> Column:
 def day_tag(day: Column) -> Column:
     """The ``yyyyMMdd`` tag of a date, with the calendar year."""
     return F.date_format(day, "yyyyMMdd")
+
+
+def text_digest(col: Column) -> Column:
+    """32 bytes that stand for a text or its bytes in comparisons, where shuffling the text itself would cost more."""
+    return F.unhex(F.sha2(col.cast("binary"), 256))

@@ -27,23 +27,21 @@ def with_previous(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequ
     partition_cols = list(partition_cols)
     order_cols = list(order_cols)
     carried = list(dict.fromkeys([*order_cols, *carry_cols]))
-    row = F.struct(*[F.col(c) for c in carried])
-    staged = df.withColumn("_bucket", bucket).withColumn("_row", row)
 
     in_bucket = Window.partitionBy(*partition_cols, "_bucket").orderBy(*order_cols)
-    staged = staged.withColumn("_prev_in_bucket", F.lag("_row").over(in_bucket))
-
-    last_of_bucket = staged.groupBy(*partition_cols, "_bucket").agg(
-        F.max_by("_row", F.struct(*[F.col(c) for c in order_cols])).alias("_last")
+    staged = df.withColumn("_bucket", bucket).select(
+        "*",
+        F.lag(F.lit(True)).over(in_bucket).alias("_has_previous"),
+        F.lead(F.lit(True)).over(in_bucket).isNull().alias("_is_last"),
+        *[F.lag(c).over(in_bucket).alias(f"_own_{c}") for c in carried],
     )
     by_bucket = Window.partitionBy(*partition_cols).orderBy("_bucket")
-    carry_in = last_of_bucket.select(
-        *partition_cols, "_bucket", F.lag("_last").over(by_bucket).alias("_carry_in")
+    carry_in = staged.where("_is_last").select(
+        *partition_cols, "_bucket", *[F.lag(c).over(by_bucket).alias(f"_earlier_{c}") for c in carried]
     )
     joined = staged.join(carry_in, [*partition_cols, "_bucket"], "left")
-    previous = F.coalesce(F.col("_prev_in_bucket"), F.col("_carry_in"))
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
-        *[previous.getField(c).alias(prefix + c) for c in carried],
+    return joined.select(
+        *df.columns,
+        *[F.when(F.col("_has_previous"), F.col(f"_own_{c}")).otherwise(F.col(f"_earlier_{c}")).alias(prefix + c)
+          for c in carried],
     )
-    return out

@@ -8,10 +8,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.operators.parse import parse_click_log
+from clicktally.functions.text import text_digest
+from clicktally.operators.metrics import daily_counters
+from clicktally.operators.ordering import with_previous
+from clicktally.operators.parse import category_clicks, parse_click_log
 
 # Length of a log file's rotation period.
 ROTATION_SECONDS = 6 * 3600
+# Lines of a file compared in one task.
+LINE_BUCKET = 1_000_000
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
@@ -30,25 +35,18 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("value", "occurrences", "files", counted.alias("counted"))
 
 
-def _hashed_rows(lines: DataFrame) -> DataFrame:
-    h1 = F.xxhash64("line_no", "value").cast("decimal(20,0)")
-    h2 = F.xxhash64("value", "line_no", F.lit("second")).cast("decimal(20,0)")
-    return lines.select("file", "line_no", h1.alias("_h1"), h2.alias("_h2")).dropDuplicates()
-
-
 def duplicate_log_files(lines: DataFrame) -> DataFrame:
-    """Files whose set of ``(line_no, value)`` pairs equals that of a file with a smaller path.
+    """Files whose ``(line_no, value)`` pairs equal those of a file with a smaller path.
 
     Each file is summarised by its line count and two order-independent sums
-    of 64-bit row hashes.  Only the hashes are shuffled (to drop repeated
-    rows), never the line texts.  Files sharing a summary are candidates, and
-    each candidate is confirmed against the smallest path of its group by an
-    exact comparison of the two files' lines.  No pair of files is ever
-    enumerated, and only candidate files' lines are compared.
+    of 64-bit row hashes, added up before the shuffle.  Files sharing a summary
+    are candidates, and each candidate is confirmed against the smallest path
+    of its group by an exact comparison of the two files' lines.  No pair of
+    files is ever enumerated, and only candidate files' lines are compared.
     """
-    prints = _hashed_rows(lines).groupBy("file").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("_h1").alias("_h1"), F.sum("_h2").alias("_h2")
-    )
+    h1 = F.xxhash64("line_no", "value").cast("decimal(20,0)")
+    h2 = F.xxhash64("value", "line_no", F.lit("second")).cast("decimal(20,0)")
+    prints = lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"))
     groups = prints.groupBy("lines", "_h1", "_h2").agg(
         F.min("file").alias("original"), F.count(F.lit(1)).alias("_n")
     ).where(F.col("_n") > 1)
@@ -56,7 +54,7 @@ def duplicate_log_files(lines: DataFrame) -> DataFrame:
     candidates = candidates.select("file", "original", "lines")
 
     involved = candidates.select("file").unionByName(candidates.select(F.col("original").alias("file")))
-    rows = lines.select("file", "line_no", "value").join(involved.distinct(), "file", "left_semi").dropDuplicates()
+    rows = lines.select("file", "line_no", "value").join(involved.distinct(), "file", "left_semi")
     cand_rows = rows.join(candidates.select("file", "original"), "file")
     orig_rows = rows.withColumnRenamed("file", "original")
     matched = cand_rows.join(orig_rows, ["original", "line_no", "value"]).groupBy("file").agg(
@@ -66,6 +64,26 @@ def duplicate_log_files(lines: DataFrame) -> DataFrame:
     return confirmed.select("file", "original", F.col("lines").cast("bigint"))
 
 
+def replay_free_counters(lines: DataFrame) -> DataFrame:
+    """Daily counters as written (``counted``) and without lines that were shipped again (``clicks``).
+
+    A line is a replay if its file is a copy of another one, or if it equals
+    the line before it in its file.  Lines are compared by their digests.
+    """
+    before = with_previous(lines.select("file", "line_no", text_digest(F.col("value")).alias("digest")),
+                           ["file"], ["line_no"], ["digest"], F.floor(F.col("line_no") / F.lit(LINE_BUCKET)))
+    again = before.where("digest = previous_digest").select("file", "line_no", F.lit(True).alias("_again")).distinct()
+    copies = duplicate_log_files(lines).select("file", F.lit(True).alias("_copy"))
+    clicks = category_clicks(parse_click_log(lines))
+    marked = clicks.join(again, ["file", "line_no"], "left").join(copies, "file", "left")
+    replayed = (F.col("_again").isNotNull() | F.col("_copy").isNotNull()).alias("replayed")
+    counts = daily_counters(marked.select("*", replayed), extra_keys=("replayed",))
+    return counts.groupBy("dimension", "day", "member").agg(
+        F.coalesce(F.sum(F.when(~F.col("replayed"), F.col("clicks"))), F.lit(0)).alias("clicks"),
+        F.sum("clicks").alias("counted"),
+    )
+
+
 def reject_summary(parsed: DataFrame, log_files: DataFrame) -> DataFrame:
     """Rejected lines per edge host and reason, with their share of the host's lines.
 
@@ -87,17 +105,16 @@ def reject_summary(parsed: DataFrame, log_files: DataFrame) -> DataFrame:
 def late_clicks(clicks: DataFrame, log_files: DataFrame, grace_seconds: int = 3600) -> DataFrame:
     """Per day: clicks, clicks written in a file opened more than ``grace`` after them, and the largest delay.
 
-    Clicks are first counted per ``(file, day, event_time)`` so the join with
-    the file manifest sees at most one row per file and second.
+    Each click meets its file's row of the manifest before anything is
+    shuffled, as long as the manifest is small enough for Spark to broadcast.
     """
-    per_second = clicks.groupBy("file", "day", "event_time").agg(F.count(F.lit(1)).alias("_n"))
     opened = log_files.select(F.col("path").alias("file"), "opened_at")
-    joined = per_second.join(opened, "file", "left")
+    joined = clicks.select("file", "day", "event_time").join(opened, "file", "left")
     delay = F.floor((F.unix_micros("opened_at") - F.unix_micros("event_time")) / F.lit(1_000_000))
     late = F.unix_micros("event_time") < F.unix_micros("opened_at") - F.lit(grace_seconds * 1_000_000)
     return joined.groupBy("day").agg(
-        F.sum("_n").cast("bigint").alias("clicks"),
-        F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).cast("bigint").alias("late_clicks"),
+        F.count(F.lit(1)).alias("clicks"),
+        F.count(F.when(late, 1)).alias("late_clicks"),
         F.max(F.when(late, delay)).cast("bigint").alias("max_delay_seconds"),
     )
 

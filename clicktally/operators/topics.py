@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.functions.text import decode_utf8
+from clicktally.functions.text import decode_utf8, text_digest
 from clicktally.operators.ordering import with_previous
 from clicktally.sources.kafka import starting_offsets_json
 
@@ -109,17 +109,17 @@ def retry_duplicates(records: DataFrame, bucket_offsets: int = OFFSET_BUCKET) ->
     """Records whose value repeats, byte for byte, the record just before in their partition.
 
     ``delay_ms`` is the broker-time difference to that record, rounded down.
+    Values are compared by their SHA-256 digests, so no value is shuffled.
     """
     bucket = F.floor(F.col("offset") / F.lit(bucket_offsets))
     with_prev = with_previous(
-        records.select(*PARTITION_KEYS, "offset", "value", "timestamp"),
-        list(PARTITION_KEYS), ["offset"], ["value", "timestamp"], bucket,
+        records.select(*PARTITION_KEYS, "offset", text_digest(F.col("value")).alias("digest"), "timestamp"),
+        list(PARTITION_KEYS), ["offset"], ["digest", "timestamp"], bucket,
     )
     delay_us = F.unix_micros("timestamp") - F.unix_micros("previous_timestamp")
     # A copy of a record (same offset) is not its own predecessor.
     return with_prev.where(
-        F.col("value").isNotNull() & (F.col("value") == F.col("previous_value"))
-        & (F.col("previous_offset") < F.col("offset"))
+        (F.col("digest") == F.col("previous_digest")) & (F.col("previous_offset") < F.col("offset"))
     ).select(
         *PARTITION_KEYS, "offset", "previous_offset",
         F.floor(delay_us / F.lit(1000)).cast("bigint").alias("delay_ms"),

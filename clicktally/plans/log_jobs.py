@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.operators import metrics, ranking, referrers, sessions
+from clicktally.operators import metrics, ranking, referrers, sessions, visitors
 from clicktally.operators.counters import to_hash_entries
 from clicktally.operators.parse import category_clicks as keep_clicks
 from clicktally.operators.parse import parse_click_log as parse_lines
@@ -21,6 +21,11 @@ from clicktally.sinks.tables import read_written, write_quarantine
 from clicktally.sources.tables import ACCESS_LOG, read_table
 
 
+# The days that the logs cover.
+LOG_FIRST = "2025-12-18"
+LOG_LAST = "2026-01-14"
+
+
 def parsed_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every access-log line parsed."""
     return parse_lines(read_table(spark, folder, ACCESS_LOG))
@@ -160,3 +165,18 @@ def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: sessions, clicks per session and session length quantiles."""
     return sessions.session_summary(sessions.visitor_sessions(line_clicks(spark, folder)))
+
+
+def referrer_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per day and referrer host, clicks without a host credited to what last brought the visitor."""
+    return referrers.referrer_credit(line_clicks(spark, folder))
+
+
+def category_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of categories with visitor addresses in common, to offer one category's viewers the other."""
+    return visitors.category_audience_overlap(line_clicks(spark, folder))
+
+
+def visitor_retention(spark: SparkSession, folder: str, first: str = LOG_FIRST, last: str = LOG_LAST) -> DataFrame:
+    """How many of each day's new visitor addresses come back on later days."""
+    return visitors.visitor_retention(line_clicks(spark, folder), first, last)

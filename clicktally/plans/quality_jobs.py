@@ -43,3 +43,8 @@ def member_variants(spark: SparkSession, folder: str) -> DataFrame:
 def canonical_daily_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counters with members folded to their canonical form (see ``member_variants``)."""
     return quality.canonical_counters(daily_counters(line_clicks(spark, folder)))
+
+
+def replay_free_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counters as written and without the lines and files that were shipped twice."""
+    return quality.replay_free_counters(read_table(spark, folder, ACCESS_LOG))

@@ -41,10 +41,9 @@ def snapshot_counters(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Counters are ``(dimension, day, member, clicks)``: the member verbatim
     (it may contain ``_`` or be empty), negative totals kept.  The quarantine
-    holds the raw ``hash, field, value`` of every other row.  Exact repeats of
-    a dump row are one entry of the store and are read once.
+    holds the raw ``hash, field, value`` of every other row.
     """
-    parsed = _parsed(snapshot.dropDuplicates(["hash", "field", "value"]))
+    parsed = _parsed(snapshot)
     counters = parsed.where(_ok()).select("dimension", "day", "member", "clicks")
     quarantine = parsed.where(~_ok()).select("hash", "field", "value")
     return counters, quarantine
