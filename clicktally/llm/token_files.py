@@ -109,20 +109,22 @@ class ChunkEncoder:
         self.ids = np.empty(0, np.uint32)
 
     def _tokenize(self, chunks: list[bytes]) -> list[np.ndarray]:
-        """The ids of each chunk; chunks that begin with white space are encoded as one text."""
+        """The ids of chunks that may follow each other in one text, which saves calls."""
         joined = ["".join(part) for part in np.array_split(np.array([c.decode() for c in chunks], object), len(chunks) // 500 + 1)]
         ids = np.fromiter(chain.from_iterable(e.ids for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)), np.uint32)
         ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum([len(c) for c in chunks]), "right")
         return np.split(ids, ends[:-1])
 
     def _learn(self, hashes: np.ndarray, chunks: list[bytes]) -> None:
-        spaced = [k for k, chunk in enumerate(chunks) if chunk[0] in b" \t\n\v\f\r"]
-        first = [k for k, chunk in enumerate(chunks) if chunk[0] not in b" \t\n\v\f\r"]
+        # The start of a text may lack white space and its end may be white space, which would
+        # run into the next chunk's; such chunks are encoded alone.
+        joins = _SPACE[[chunk[0] for chunk in chunks]] & _CUT_AFTER[[chunk[-1] for chunk in chunks]]
+        spaced, alone = np.flatnonzero(joins).tolist(), np.flatnonzero(~joins).tolist()
         found: list[np.ndarray] = [np.empty(0, np.uint32)] * len(chunks)
         if spaced:
             for k, ids in zip(spaced, self._tokenize([chunks[k] for k in spaced])):
                 found[k] = ids
-        for k, one in zip(first, self.tokenizer.encode_batch_fast([chunks[k].decode() for k in first], add_special_tokens=False)):
+        for k, one in zip(alone, self.tokenizer.encode_batch_fast([chunks[k].decode() for k in alone], add_special_tokens=False)):
             found[k] = np.array(one.ids, np.uint32)
         place = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, place, hashes)

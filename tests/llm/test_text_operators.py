@@ -141,6 +141,18 @@ def test_token_files_round_trip(spark, docs, rows):
         start += len(ids)
 
 
+def test_white_space_at_the_end_of_a_text_stays_there():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.ChunkEncoder(file.read())
+    texts = [f"word{end}" for end in ("\n", "\n\n", " ", "\t", " \u3000", " x\n")]
+    # So many that some come right after the ends above, whatever order the encoder takes.
+    texts += [f"one\n\n{a}{b}" for a in "abcdefghijklmnopqrst" for b in "aeiounst"]
+    parts = [text.encode() for text in texts]
+    ids, ends = encoder.encode(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]))
+    for text, found in zip(texts, np.split(ids, ends)):
+        assert found.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [2], text
+
+
 def test_packing_of_all_widths():
     ranks = np.concatenate([np.random.default_rng(k).integers(0, 1 << k, 37) for k in range(1, 33)])
     bounds = np.array([0, 0, 1, 5, 9, 9, 100, len(ranks)])
