@@ -120,13 +120,13 @@ class RememberedDecisions:
         return np.array([summarize([*map(self.known.__getitem__, words)]) for words in found]).reshape(-1, 4)
 
 
-def fit_logistic(points: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Weights that make the logistic of ``points @ weights`` fit the 0 or 1 labels."""
+def fit_logistic(points: np.ndarray, labels: np.ndarray, times: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """Weights that make the logistic of ``points @ weights`` fit the 0 or 1 labels, each point counted ``times``."""
     weights = np.zeros(points.shape[1])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-(points @ weights).clip(-30, 30)))
-        slope = points.T @ (labels - chance) - ridge * weights
-        step = np.linalg.solve((points * (chance * (1 - chance))[:, None]).T @ points + ridge * np.eye(len(weights)), slope)
+        slope = points.T @ (times * (labels - chance)) - ridge * weights
+        step = np.linalg.solve((points * (times * chance * (1 - chance))[:, None]).T @ points + ridge * np.eye(len(weights)), slope)
         weights = weights + step.clip(-5, 5)
         if np.abs(step).max() < 1e-9:
             break
@@ -189,6 +189,8 @@ def learn_insults(docs: DataFrame, labels: DataFrame, most_documents: int = 10_0
     Of either label at most ``most_documents`` are used, chosen by a hash of their
     id, and at most ``most_words`` insults and three times as many ordinary words.
     The second half of those are the clean words that a first machine took for insults.
+    Scores are fitted to the labels' true shares: a used document stands for all of its
+    label that it was chosen from.
     """
     order = F.xxhash64("doc_id", F.lit(1))
     sample = None
@@ -228,7 +230,10 @@ def learn_insults(docs: DataFrame, labels: DataFrame, most_documents: int = 10_0
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), batch.column("toxic")], names=["a", "b", "c", "d", "toxic"])
 
     fitted = known.mapInArrow(run, "a double, b double, c double, d double, toxic int").orderBy("b", "c", "d", "toxic").toPandas()
-    document = fit_logistic(fitted[["a", "b", "c", "d"]].to_numpy(), fitted["toxic"].to_numpy())
+    totals = labels.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    times = np.array([max(1.0, total / most_documents) for total in totals])
+    toxic = fitted["toxic"].to_numpy()
+    document = fit_logistic(fitted[["a", "b", "c", "d"]].to_numpy(), toxic, times[toxic])
     return WordScorer(words.weights, words.bias, tuple(document.tolist()))
 
 

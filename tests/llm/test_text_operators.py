@@ -205,6 +205,18 @@ def test_stretched_insults_stay_close():
     assert toxicity.words_of(b"some I d i o t here, an id.iot!") == [b"some", b"idiot", b"here", b"an", b"idiot"]
 
 
+def test_toxicity_scores_do_not_depend_on_the_sample(spark):
+    # Made-up texts: two thirds of the toxic ones hold the made-up insult, the others look like clean ones.
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choice("aeiounst") for _ in range(5))
+    rows = [(k, f"{word()} {'blorfwig' if k < 40 else word()} {word()}", int(k < 60)) for k in range(1260)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = table.select("doc_id", "text"), table.select("doc_id", "toxic")
+    every, some = (toxicity.learn_insults(docs, labels, most_documents=most) for most in (10_000, 100))
+    assert every.document[3] != toxicity.NO_INSULTS.document[3] and some.document[3] != toxicity.NO_INSULTS.document[3]
+    assert some.document[0] == pytest.approx(every.document[0], abs=0.5)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     benchmark = spark.createDataFrame([], "item_id string, text string")
