@@ -165,9 +165,8 @@ def _fingerprints(batch: pa.RecordBatch, column: str, shingle_words: int) -> pa.
     return pa.array((fingerprint(t.as_py() or b"", shingle_words) for t in texts), pa.int64())
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` and ``component_id``, the least id of its group."""
+def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int, radius: int) -> DataFrame:
+    """``near_duplicates`` with the ``root`` fingerprint of each group, which no other group has."""
     spark = docs.sparkSession
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_column].dataType), T.StructField("a", T.LongType())])
 
@@ -185,16 +184,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rooted = (classes.join(roots, classes["a"] == roots["node"], "left")
               .select("a", "least_id", F.coalesce("root", "a").alias("root")))
     groups = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    members = rooted.join(groups, "root").select("a", "component_id")
+    members = rooted.join(groups, "root").select("a", "component_id", "root")
     return (stored.join(members, "a")
-            .select("doc_id", F.lower(F.lpad(F.hex("a"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select("doc_id", F.lower(F.lpad(F.hex("a"), 16, "0")).alias("fingerprint"), "component_id", "root"))
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """One row per document: ``doc_id``, ``fingerprint`` and ``component_id``, the least id of its group."""
+    return _grouped(docs, id_column, text_column, shingle_words, radius).drop("root")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The document with the least id of each group, with all its columns; of equal rows, one."""
-    found = near_duplicates(docs, id_column, text_column, shingle_words, radius)
-    kept = (found.groupBy("component_id").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
+    found = _grouped(docs, id_column, text_column, shingle_words, radius)
+    kept = (found.groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
             .select("first.doc_id", "first.fingerprint"))
     row = T.StructType([T.StructField("row", docs.schema), T.StructField("fingerprint", T.StringType())])
 

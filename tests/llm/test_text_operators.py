@@ -82,6 +82,12 @@ def test_fingerprint_groups(docs, rows):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_texts_without_an_id_of_their_own_are_kept(spark):
+    texts = ["one two three four", "red green blue", "sun moon", "north east south west"]
+    docs = spark.createDataFrame([*zip([None, None, 7, 7], texts), (None, texts[0]), (8, texts[2])], "doc_id long, text string")
+    assert sorted(r["text"] for r in simhash.drop_near_duplicates(docs).collect()) == sorted(texts)
+
+
 def test_full_buckets_are_dealt_out_again(spark, monkeypatch):
     draw = random.Random(1)
     centre = draw.getrandbits(64)
