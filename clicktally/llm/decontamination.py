@@ -234,8 +234,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
     A span gives its first word and the one after its last, and the bytes to remove.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("string"))
-    columns = docs.select(docs[id_column].alias("doc_id"), docs[text_column].cast("string").alias("text"))
-    schema = T.StructType([columns.schema["doc_id"], *_HITS])
+    columns = (docs.select(docs[id_column].alias("doc_id"), docs[text_column].cast("string").alias("text"))
+               .withColumn("text_md5", F.md5("text")))
+    schema = T.StructType([columns.schema["doc_id"], columns.schema["text_md5"], *_HITS])
     spark = docs.sparkSession
 
     def against(block: list[tuple[str, str | None]]) -> DataFrame:
@@ -245,7 +246,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
             for piece in pieces(batches, "text"):
                 found = _hits(piece, shared.value)
                 yield pa.RecordBatch.from_arrays(
-                    [piece[0].column("doc_id"), pa.array([f["n_words"] for f in found], pa.int64()),
+                    [piece[0].column("doc_id"), piece[0].column("text_md5"), pa.array([f["n_words"] for f in found], pa.int64()),
                      pa.array([f["spans"] for f in found], pa.list_(pa.struct([(n, pa.int64()) for n in ("first", "last", "start", "end")]))),
                      pa.array([f["items"] for f in found], pa.list_(pa.string()))], names=schema.names)
 
@@ -254,10 +255,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
     parts = [against(block) for block in _blocks(items, block_bytes)]
     found = parts[0]
     if len(parts) > 1:
-        found = (reduce(DataFrame.unionByName, parts).groupBy("doc_id")
-                 .agg(F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-                      F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-                 .withColumn("spans", _merged(F.col("spans"))))
+        # Ids may be null or repeated.  Rows with the same id and text have the same hits:
+        # they are combined once and given as often as they came.
+        copies = (F.count("*") / len(parts)).cast("int")
+        found = (reduce(DataFrame.unionByName, parts).groupBy("doc_id", "text_md5")
+                 .agg(F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_set("spans"))).alias("spans"),
+                      F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"), copies.alias("copies"))
+                 .withColumn("spans", _merged(F.col("spans")))
+                 .withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies")))))
     size = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["last"] - s["first"])
     return found.select("doc_id", "n_words", size.alias("n_hit"), "items", "spans")
 

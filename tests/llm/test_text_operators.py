@@ -133,6 +133,16 @@ def test_benchmark_hits(spark, docs, rows, block_bytes):
     assert sorted(r["doc_id"] for r in clean.collect()) == [i for i in sorted(text) if not found[i]["n_hit"]]
 
 
+def test_benchmark_hits_of_rows_that_share_an_id(spark):
+    draw = random.Random(4)
+    passages = [" ".join("".join(draw.choices("aeiounst", k=5)) for _ in range(12)) for _ in range(6)]
+    benchmark = spark.createDataFrame([(str(k), p) for k, p in enumerate(passages)], "item_id string, text string")
+    texts = [passages[0], f"some {passages[1]} {passages[2]}", "clean", None, passages[3], passages[3]]
+    docs = spark.createDataFrame([(i, text) for i in (None, 7) for text in texts], "doc_id long, text string")
+    whole, parts = (sorted(map(repr, decontamination.benchmark_hits(docs, benchmark, block_bytes=size).collect())) for size in (1_000_000, 100))
+    assert len(whole) == 12 and parts == whole
+
+
 def test_token_files_round_trip(spark, docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
