@@ -125,3 +125,20 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of ``data`` as a binary column with the given row offsets."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def cut_between_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray,
+                      size: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A piece as it is, or, if it is one text longer than ``size``, that text in parts that end between words.
+
+    ``inside`` is the lookup table of the bytes that belong to a word.
+    """
+    start = 0
+    while len(offsets) == 2 and len(data) - start > size:
+        stop = start + size
+        while stop < len(data) and inside[data[stop]]:
+            gaps = np.flatnonzero(~inside[data[stop:stop + size]])
+            stop += int(gaps[0]) if len(gaps) else min(size, len(data) - stop)
+        yield data[start:stop], np.array([0, stop - start])
+        start = stop
+    yield data[start:], np.maximum(offsets - start, 0)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.llm import (decontamination, language, mixing, personal_data, repeated_passages, repetition, simhash,
-                            token_counts, token_files, toxicity)
+from clicktally.llm import (decontamination, importance, language, mixing, personal_data, repeated_passages, repetition,
+                            search, sharding, simhash, token_counts, token_files, toxicity)
 from clicktally.session import new_work_dir
 from clicktally.sources.tables import read_table
 
@@ -86,3 +86,23 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's tokens under a unigram vocabulary."""
     vocabulary = token_counts.read_vocabulary(_tokenizer("piece_bpe_32k.model"))
     return token_counts.token_counts(read_table(spark, folder, "documents"), vocabulary)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the quarter of the documents whose word pairs are most like those of the benchmark."""
+    docs = read_table(spark, folder, "documents")
+    gains = importance.bucket_gains(importance.bucket_counts(docs), importance.bucket_counts(read_table(spark, folder, "benchmark")))
+    return importance.draw(importance.document_weights(docs, gains)).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 50 documents that match each benchmark item best."""
+    return search.ranked_search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents to eight shards of near equal bytes, each with its place in its shard."""
+    slot_map = sharding.SlotMap(spark, new_work_dir(spark, "slot-map"))
+    found = sharding.balanced_shards(read_table(spark, folder, "documents"), 8, slot_map)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+                        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
