@@ -20,8 +20,8 @@ from clicktally.operators.counters import (
 from clicktally.operators.metrics import daily_counters
 from clicktally.plans.log_jobs import hash_entries as log_hash_entries
 from clicktally.plans.log_jobs import line_clicks
-from clicktally.session import local_path, new_work_dir
-from clicktally.sinks.redis import CommandFileStore, export_hash_commands
+from clicktally.session import new_work_dir
+from clicktally.sinks.redis import export_hash_commands
 from clicktally.sinks.redis import publish_hashes as publish
 from clicktally.sinks.tables import read_written, upsert_days, write_counter_table, write_quarantine
 from clicktally.sources.snapshot import snapshot_counters as parse_snapshot
@@ -88,16 +88,15 @@ def publish_diff(spark: SparkSession, folder: str) -> DataFrame:
 def publish_hashes(spark: SparkSession, folder: str, connect=None) -> DataFrame:
     """Publish the log files' totals to the three hashes and return the entries written.
 
+    The totals are counted once and stored; what is stored is published and returned.
     ``connect`` is the store (for example ``RedisStore(host, port)``); by
     default the commands go to protocol files below the checkpoint folder.
     """
-    entries = log_hash_entries(spark, folder)
+    out = new_work_dir(spark, "published")
+    log_hash_entries(spark, folder).write.parquet(f"{out}/entries")
+    entries = read_written(spark, f"{out}/entries")
     if connect is not None:
         publish(entries, connect)
-        return entries
-    out = new_work_dir(spark, "published")
-    if local_path(out) is not None:
-        publish(entries, CommandFileStore(out))
     else:
-        export_hash_commands(entries, out)
+        export_hash_commands(entries, f"{out}/commands")
     return entries

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from clicktally.session import checkpoint_root
 
 
-def write_counter_table(counters: DataFrame, path: str) -> None:
+def write_counter_table(counters: DataFrame, path: str, whole: bool = False) -> None:
     """Write a counter table partitioned by ``day``, replacing the days it contains.
 
     With dynamic partition overwrite a rerun over the same input rewrites the
     same day partitions instead of adding to them; days absent from
-    ``counters`` are left as they are.
+    ``counters`` are left as they are.  With ``whole`` they go: ``counters`` is then
+    all that the table holds.
     """
     (counters.repartitionByRange("day", "dimension", "member")
      .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy("day")
      .parquet(path))
 

@@ -44,27 +44,40 @@ def _text_reader(reader, root: str):
             .format("text"))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` to lines read straight from a file scan.
-
-    ``lines`` must carry ``_path`` and ``_block`` (the file and the start of
-    the split each line was read from) and come from the scan without any
-    shuffle in between, so that the lines of a split are contiguous and in
-    file order within one task.  A split's lines are numbered by their
-    position in the task; the number of lines in the file's earlier splits is
-    added from a small table with one row per split (the same two-pass scheme
-    as ``zipWithIndex``).  Every task stays bounded by its split size.
-    """
-    with_id = lines.withColumn("_row_id", F.monotonically_increasing_id())
-    splits = with_id.groupBy("_path", "_block").agg(
-        F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")
+def scan_lines(reader, root: str) -> DataFrame:
+    """Lines as they are scanned: ``file, value``, and in ``_file, _block, _row`` where each was read."""
+    raw = _text_reader(reader, root).load(root)
+    return raw.select(
+        relative_path(F.col("_metadata.file_path"), root).alias("file"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        "value",
     )
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def with_row_ids(lines: DataFrame) -> DataFrame:
+    """Add ``_row``, which rises along the lines of each file split.
+
+    ``lines`` must come from the scan without any shuffle in between, so that the
+    lines of a split are contiguous and in file order within one task.
+    """
+    return lines.withColumn("_row", F.monotonically_increasing_id())
+
+
+def number_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` to ``rows``, some of the scanned ``lines``, and drop the scan columns.
+
+    A line's number is its place in its split plus the number of lines in the file's
+    earlier splits.  Both come from a small table with one row per split, which is
+    counted without parsing; only ``rows`` are joined.  Every task stays bounded by
+    its split size.
+    """
+    splits = lines.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    numbered = with_id.join(splits, ["_path", "_block"])
-    return numbered.withColumn(
-        "line_no", (F.col("_before") + F.col("_row_id") - F.col("_first_id") + 1).cast("bigint")
-    ).drop("_row_id", "_first_id", "_lines", "_before")
+    line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint")
+    return (rows.join(splits, ["_file", "_block"]).withColumn("line_no", line_no)
+            .drop("_file", "_block", "_row", "_first", "_lines", "_before"))
 
 
 def read_log_lines(spark: SparkSession, root: str, streaming: bool = False,
@@ -76,38 +89,23 @@ def read_log_lines(spark: SparkSession, root: str, streaming: bool = False,
     """
     if streaming:
         return stream_log_lines(spark, root, files_per_trigger)
-    raw = _text_reader(spark.read, root).load(root)
-    scanned = raw.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        "value",
-    )
-    numbered = number_lines(scanned)
-    return numbered.select(
-        relative_path(F.col("_path"), root).alias("file"), "line_no", "value"
-    )
+    lines = with_row_ids(scan_lines(spark.read, root))
+    return number_lines(lines, lines).select("file", "line_no", "value")
 
 
 def stream_log_lines(spark: SparkSession, root: str, files_per_trigger: int = 1,
                      max_file_age: str = NO_AGE_LIMIT) -> DataFrame:
     """New files below ``root`` as a stream of lines, oldest files first.
 
-    Columns are ``file, _path, _block, value``; a micro-batch handler gives
-    the lines their numbers with :func:`number_lines` and then drops the two
-    scan columns.  However late a file comes, it is read: by default no file is
+    Columns are those of :func:`scan_lines`; a micro-batch handler can give
+    lines their numbers with :func:`number_lines`.  However late a file comes, it is read: by default no file is
     too old.  The source then remembers every file it has read, a few hundred
     bytes each in the driver and the checkpoint; where that is too much, set
     ``max_file_age`` to more than the longest delay.  Files that are older than
     the newest one read by more than that are skipped.
     """
-    raw = (_text_reader(spark.readStream, root)
-           .option("maxFilesPerTrigger", str(files_per_trigger))
-           .option("latestFirst", "false")
-           .option("maxFileAge", max_file_age)
-           .load(root))
-    return raw.select(
-        relative_path(F.col("_metadata.file_path"), root).alias("file"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        "value",
-    )
+    reader = (spark.readStream
+              .option("maxFilesPerTrigger", str(files_per_trigger))
+              .option("latestFirst", "false")
+              .option("maxFileAge", max_file_age))
+    return scan_lines(reader, root)

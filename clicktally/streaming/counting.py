@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,58 +19,64 @@ from clicktally.operators.counters import COUNTER_KEYS, to_hash_entries
 from clicktally.operators.metrics import DIMENSIONS, daily_counters
 from clicktally.operators.parse import category_clicks, parse_click_log
 from clicktally.sinks.redis import publish_hashes
-from clicktally.sources.files import number_lines
+from clicktally.sources.files import number_lines, with_row_ids
 from clicktally.streaming.store import CounterStore, stream_id
+from clicktally.streaming.takeover import refuse_unknown_totals
 
 BatchHook = Callable[[int], None]
 
+# Batches between two folds: five minutes at a batch every five seconds.
+FOLD_EVERY = 60
+
 
 def publish_touched(store: CounterStore, stream: str, batch_id: int, connect: Callable) -> None:
     """Publish the absolute totals of the keys one batch changed.
 
     Only the days the batch touched are totalled; their list is bounded by
-    the calendar, so it is brought to the Spark driver to prune the snapshot.
+    the calendar, so it is brought to the Spark driver to prune the totals.
     """
-    delta = store.spark.read.parquet(f"{store.deltas_path}/stream={stream}/batch_id={batch_id}")
-    touched = delta.select(*COUNTER_KEYS).distinct()
-    days = [r.day for r in delta.select("day").distinct().collect()]
+    delta = store.batch(stream, batch_id)
+    days = [] if delta is None else [r.day for r in delta.select("day").distinct().collect()]
     if not days:
         return
-    totals = store.totals(days).join(touched, list(COUNTER_KEYS), "left_semi")
+    totals = store.totals(days).join(delta, list(COUNTER_KEYS), "left_semi")
     publish_hashes(to_hash_entries(totals), connect)
 
 
 def count_batch(batch: DataFrame, batch_id: int, store: CounterStore, stream: str, *,
                 value_col: str, keys: Sequence[str], extra_keys: Sequence[str],
                 dimensions: Sequence[str], after_write: BatchHook | None = None,
-                publish: Callable | None = None, compact_every: int | None = None) -> None:
-    """Parse one micro-batch, write its quarantine and its count deltas."""
-    if "_path" in batch.columns:
-        batch = number_lines(batch).drop("_path", "_block")
-    parsed = parse_click_log(batch, value_col=value_col).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected = parsed.where(F.col("reject_reason").isNotNull()).select(*keys, value_col, "reject_reason")
-        store.write_quarantine(stream, batch_id, rejected)
-        clicks = category_clicks(parsed, keys=tuple(keys) + tuple(k for k in extra_keys if k not in keys))
-        deltas = daily_counters(clicks, extra_keys).where(F.col("dimension").isin(list(dimensions)))
-        store.write_deltas(stream, batch_id, deltas)
-    finally:
-        parsed.unpersist()
+                publish: Callable | None = None, fold_every: int | None = FOLD_EVERY) -> None:
+    """Parse one micro-batch, write its quarantine and its count deltas.
+
+    The batch is read once for each: that is cheaper than keeping all parsed lines.
+    Lines of log files get their numbers only when they are set aside.
+    """
+    from_files = "_file" in batch.columns
+    lines = with_row_ids(batch) if from_files else batch
+    parsed = parse_click_log(lines, value_col=value_col)
+    scanned = ["file", "_file", "_block", "_row"] if from_files else list(keys)
+    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(*scanned, value_col, "reject_reason")
+    if from_files:
+        rejected = number_lines(rejected, lines)
+    store.write_quarantine(stream, batch_id, rejected.select(*keys, value_col, "reject_reason"))
+    deltas = daily_counters(category_clicks(parsed, keys=tuple(extra_keys)), extra_keys)
+    deltas = deltas.where(F.col("dimension").isin(list(dimensions)))
+    store.write_deltas(stream, batch_id, deltas)
     if after_write is not None:
         after_write(batch_id)
     if publish is not None:
         publish_touched(store, stream, batch_id, publish)
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        # Folding the batch being processed is safe: a replay of it rewrites
-        # the same delta, which the snapshot then already contains.
-        store.compact({stream: batch_id})
+    if fold_every and store.due(stream, batch_id, fold_every):
+        # Folding the batch being processed is safe: a replay finds it in the totals.
+        store.fold(stream, batch_id)
 
 
 def start_counting(lines: DataFrame, store: CounterStore, checkpoint: str, *, value_col: str = "value",
                    keys: Sequence[str] = (), extra_keys: Sequence[str] = (),
                    dimensions: Sequence[str] = DIMENSIONS, trigger: dict | None = None,
                    query_name: str | None = None, after_write: BatchHook | None = None,
-                   publish: Callable | None = None, compact_every: int | None = None) -> StreamingQuery:
+                   publish: Callable | None = None, fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
     """Start the counting query over the streaming ``lines``.
 
     ``keys`` are line columns kept in the quarantine (for example ``file`` or
@@ -79,18 +84,20 @@ def start_counting(lines: DataFrame, store: CounterStore, checkpoint: str, *, va
     (``topic`` to count per topic) and must match the store's keys.
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: a
     micro-batch every 5 seconds).  ``after_write`` runs once a batch's deltas
-    are written and before Spark commits the batch; ``publish`` (a store
-    connection factory) publishes the changed totals after each batch.
-    ``compact_every`` folds the deltas into a new snapshot every that many
-    batches, so reading totals stays bounded by the snapshot and a few
-    recent deltas.
+    are written and before Spark commits the batch.  ``publish`` (a store
+    connection factory) publishes the changed totals after each batch; hashes whose
+    totals this store doesn't know are refused (see ``takeover``).
+    Every ``fold_every`` batches their counts are added to the stream's totals and
+    removed, so the store stays as large as its counters; None keeps them all.
     """
     stream = stream_id(checkpoint)
+    if publish is not None:
+        refuse_unknown_totals(store, publish, dimensions)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         count_batch(batch, batch_id, store, stream, value_col=value_col, keys=keys,
                     extra_keys=extra_keys, dimensions=dimensions, after_write=after_write,
-                    publish=publish, compact_every=compact_every)
+                    publish=publish, fold_every=fold_every)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))

@@ -20,13 +20,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.operators.metrics import DIMENSIONS, daily_counters
 from clicktally.operators.parse import category_clicks, parse_click_log
+from clicktally.session import settings
 from clicktally.sources.files import NO_AGE_LIMIT, stream_log_lines
 from clicktally.sources.kafka import DEFAULT_TOPICS, kafka_lines
-from clicktally.streaming.counting import BatchHook, start_counting
+from clicktally.streaming.counting import FOLD_EVERY, BatchHook, start_counting
 from clicktally.streaming.store import CounterStore
 
 RECORD_KEYS = ("topic", "partition", "offset")
 
+# State in RocksDB instead of executor memory, saved as changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Column name and type of each dimension's member in the per-metric tables.
 METRIC_COLUMNS = {"category": ("category_id", "int"), "referrer": ("referrer_host", "string"),
                   "area": ("area", "string")}
@@ -37,7 +45,7 @@ def count_topic_stream(records: DataFrame, store: CounterStore, checkpoint: str,
                        dimensions: Sequence[str] = DIMENSIONS, per_topic: bool = False,
                        trigger: dict | None = None, after_write: BatchHook | None = None,
                        publish: Callable | None = None, query_name: str | None = None,
-                       compact_every: int | None = None) -> StreamingQuery:
+                       fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
     """Count clicks from streaming topic ``records`` into ``store``.
 
     Records of other topics are ignored; a NULL or undecodable value is a
@@ -48,18 +56,18 @@ def count_topic_stream(records: DataFrame, store: CounterStore, checkpoint: str,
     return start_counting(
         lines, store, checkpoint, value_col="line", keys=RECORD_KEYS,
         extra_keys=("topic",) if per_topic else (), dimensions=dimensions, trigger=trigger,
-        after_write=after_write, publish=publish, query_name=query_name, compact_every=compact_every,
+        after_write=after_write, publish=publish, query_name=query_name, fold_every=fold_every,
     )
 
 
 def count_log_stream(spark: SparkSession, log_root: str, store: CounterStore, checkpoint: str, *,
                      files_per_trigger: int = 1, trigger: dict | None = None,
                      max_file_age: str = NO_AGE_LIMIT, after_write: BatchHook | None = None,
-                     publish: Callable | None = None, compact_every: int | None = None) -> StreamingQuery:
+                     publish: Callable | None = None, fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
     """Count each newly completed log file below ``log_root`` into ``store``."""
     lines = stream_log_lines(spark, log_root, files_per_trigger, max_file_age)
     return start_counting(lines, store, checkpoint, value_col="value", keys=("file", "line_no"),
-                          trigger=trigger, after_write=after_write, publish=publish, compact_every=compact_every)
+                          trigger=trigger, after_write=after_write, publish=publish, fold_every=fold_every)
 
 
 def metric_totals(store: CounterStore, dimension: str) -> DataFrame:
@@ -75,11 +83,13 @@ def running_totals_stream(spark: SparkSession, log_root: str, out: str, checkpoi
     """Per-day totals kept in the query's state, changed rows emitted each trigger.
 
     There is no watermark, so no key is ever dropped however late a click;
-    the state holds one row per ``(dimension, day, member)``.  Each trigger's
+    the state holds one row per ``(dimension, day, member)``.  It is kept in RocksDB,
+    on the executors' disks, so it may outgrow their memory, and each trigger
+    saves only what changed.  Each trigger's
     changed rows overwrite ``out/batch_id=<n>``, so a replayed trigger leaves
     the same output; :func:`latest_emitted` reads the final totals.
     """
-    lines = stream_log_lines(spark, log_root, files_per_trigger, max_file_age).drop("_path", "_block")
+    lines = stream_log_lines(spark, log_root, files_per_trigger, max_file_age).drop("_file", "_block")
     clicks = category_clicks(parse_click_log(lines), keys=("file",))
     totals = daily_counters(clicks)
 
@@ -89,7 +99,8 @@ def running_totals_stream(spark: SparkSession, log_root: str, out: str, checkpoi
     writer = (totals.writeStream.outputMode("update").foreachBatch(emit)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": "5 seconds"})))
-    return writer.start()
+    with settings(spark, STATE_ON_DISK):
+        return writer.start()
 
 
 def latest_emitted(spark: SparkSession, out: str) -> DataFrame:
@@ -101,18 +112,26 @@ def latest_emitted(spark: SparkSession, out: str) -> DataFrame:
 
 
 def watermarked_category_clicks(records: DataFrame, out: str, checkpoint: str, *,
-                                lateness: str = "1 day", topics: Sequence[str] = DEFAULT_TOPICS,
+                                lateness: str = "1 day", ahead: str = "1 hour", topics: Sequence[str] = DEFAULT_TOPICS,
                                 trigger: dict | None = None) -> StreamingQuery:
     """Daily category counts written once the watermark passes the day's end.
 
-    Clicks whose time is more than ``lateness`` behind the newest click seen
-    are dropped, so the state holds only the days still open.  Rows are
-    appended to a Parquet table at ``out`` with exactly-once file commits.
+    Clicks that arrive more than ``lateness`` behind the newest click seen are
+    dropped, so the state holds only the days still open.  Rows are appended to a
+    Parquet table at ``out`` with exactly-once file commits.
+
+    A wrong clock must not close days early: the watermark follows a click's time only
+    up to the time at which the broker took the record.  A click of a day that began
+    more than ``ahead`` after that is left out, as its day can't have come yet.
     """
-    lines = kafka_lines(records, topics, keep=RECORD_KEYS)
-    clicks = category_clicks(parse_click_log(lines, value_col="line"), keys=RECORD_KEYS)
-    daily = (clicks.withWatermark("event_time", lateness)
-             .groupBy(F.window("event_time", "1 day").alias("w"), "category_id")
+    lines = kafka_lines(records, topics, keep=("timestamp",))
+    clicks = category_clicks(parse_click_log(lines, value_col="line"), keys=("timestamp",))
+    day_start = F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86400)
+    # Never before the day's start, so that every click stays in its own day.
+    seen = F.greatest(F.least("event_time", "timestamp"), day_start)
+    daily = (clicks.where(day_start <= F.col("timestamp") + F.expr(f"INTERVAL {ahead}"))
+             .select("category_id", seen.alias("seen")).withWatermark("seen", lateness)
+             .groupBy(F.window("seen", "1 day").alias("w"), "category_id")
              .agg(F.count(F.lit(1)).alias("clicks"))
              .select(F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / 86400).cast("int")).alias("day"),
                      "category_id", "clicks"))

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,7 +11,7 @@ from clicktally.operators.metrics import daily_counters
 from clicktally.operators.parse import category_clicks, parse_click_log
 from clicktally.sources.kafka import RECORD_SCHEMA, read_record_archive
 from clicktally.streaming import jobs
-from clicktally.streaming.store import CounterStore
+from clicktally.streaming.store import CounterStore, stream_id
 
 from tests.model import counter_rows, counters
 
@@ -195,18 +196,22 @@ def test_topic_stream_per_topic(spark, work):
     assert summed == counters(decoded(TOPIC_BATCHES))
 
 
-def test_compaction_keeps_totals_and_folds_later_batches(spark, work):
+def test_folding_keeps_totals_and_later_batches(spark, work):
     records_archive(spark, work, TOPIC_BATCHES[:2])
     store = run_topic_stream(spark, work)
-    assert store.compact() == 1
+    stream = stream_id(f"{work}/checkpoint")
+    assert store.fold(stream) == (1, 1)
+    assert store.deltas().count() == 0
     assert counter_rows(store.totals()) == counters(decoded(TOPIC_BATCHES[:2]))
     records_archive(spark, work, TOPIC_BATCHES[2:])
     store = run_topic_stream(spark, work)
+    assert {r.batch_id for r in store.deltas().collect()} == {2}
     assert counter_rows(store.totals()) == counters(decoded(TOPIC_BATCHES))
-    assert store.compact() == 2
+    assert store.fold(stream) == (2, 2)
     assert counter_rows(store.totals()) == counters(decoded(TOPIC_BATCHES))
-    days = {r.day for r in spark.read.parquet(store.snapshot_path(*store.latest())).collect()}
-    assert days == {dt.date(2025, 12, 18), dt.date(2025, 12, 17)}
+    assert counter_rows(store.totals([dt.date(2025, 12, 17)])) == {
+        key: n for key, n in counters(decoded(TOPIC_BATCHES)).items() if key[1] == dt.date(2025, 12, 17)}
+    assert sorted(r.reject_reason for r in store.quarantine().collect()) == ["field_count", "field_count"]
 
 
 def test_update_mode_running_totals(spark, work):
@@ -225,7 +230,7 @@ def test_streaming_counters_equal_batch_counters_on_same_lines(spark):
     assert batch == counters(all_lines(FILE_LINES))
 
 
-def test_compacting_while_streaming_keeps_totals_exact_across_a_crash(spark, work):
+def test_folding_while_streaming_keeps_totals_exact_across_a_crash(spark, work):
     records_archive(spark, work, TOPIC_BATCHES)
     crash = CrashOnce(f"{work}/crashed", 1)
 
@@ -233,14 +238,14 @@ def test_compacting_while_streaming_keeps_totals_exact_across_a_crash(spark, wor
         store = CounterStore(spark, f"{work}/store")
         records = read_record_archive(spark, f"{work}/archive", streaming=True, max_files_per_trigger=1)
         query = jobs.count_topic_stream(records, store, f"{work}/checkpoint", trigger=NOW,
-                                        after_write=crash, compact_every=2)
+                                        after_write=crash, fold_every=2)
         query.awaitTermination()
         return store
 
     with pytest.raises(Exception):
         run()
     store = run()
-    assert store.latest_version() == 1
+    assert store.folds() == {stream_id(f"{work}/checkpoint"): (1, 1)}
     assert counter_rows(store.totals()) == counters(decoded(TOPIC_BATCHES))
 
 
@@ -300,23 +305,115 @@ def test_opening_totals_are_loaded_once(spark, work):
 SCHEMA_COUNTERS = "dimension STRING, day DATE, member STRING, clicks BIGINT"
 
 
-def test_streams_that_compact_at_once_lose_nothing(spark, work):
+COUNTS = [("category", dt.date(2026, 1, 1), "7", 10), ("area", dt.date(2026, 1, 2), "Valdoro", 1)]
+
+
+def stored_files(store):
+    return sorted(os.path.relpath(os.path.join(folder, name), store.path)
+                  for kind in ("deltas", "totals", "state", "rejected")
+                  for folder, _, names in os.walk(f"{store.path}/{kind}") for name in names if name.endswith(".parquet"))
+
+
+def test_the_store_does_not_grow_with_its_batches(spark, work):
+    counts = spark.createDataFrame(COUNTS, SCHEMA_COUNTERS)
+    sizes = {}
+    for batches in (4, 12):
+        store = CounterStore(spark, f"{work}/store-{batches}")
+        for batch in range(batches):
+            store.write_deltas("a", batch, counts)
+            if store.due("a", batch, 2):
+                store.fold("a", batch)
+        store.fold_all()
+        assert counter_rows(store.totals()) == {row[:3]: row[3] * batches for row in COUNTS}
+        sizes[batches] = len(stored_files(store))
+    assert sizes[4] == sizes[12]
+
+
+@pytest.mark.parametrize("step", ["totals", "state", "emptied"])
+def test_a_fold_that_stops_half_way_is_done_again(spark, work, monkeypatch, step):
+    counts = spark.createDataFrame(COUNTS, SCHEMA_COUNTERS)
+
+    def stopped(*_, **__):
+        raise RuntimeError("made-up failure for the test")
+
+    def open_store():
+        return CounterStore(spark, f"{work}/store")
+
+    store = open_store()
+    for batch in range(5):
+        store.write_deltas("a", batch, counts)
+        if batch == 1:
+            store.fold("a", batch)
+        if batch == 3:
+            # Fail before the new totals, between them and the state that puts them in use, or after both.
+            name = {"totals": "totals", "state": "_place", "emptied": "_empty"}[step]
+            place = store._place
+            monkeypatch.setattr(store, name, stopped if step != "state" else
+                                lambda kind, *at: stopped() if kind == "state" else place(kind, *at))
+            with pytest.raises(RuntimeError):
+                store.fold("a", batch)
+            store = open_store()
+            # The batch runs again after a restart, and so does its fold.
+            store.write_deltas("a", batch, counts)
+            assert counter_rows(store.totals()) == {row[:3]: row[3] * 4 for row in COUNTS}
+            store.fold("a", batch)
+    assert counter_rows(open_store().totals()) == {row[:3]: row[3] * 5 for row in COUNTS}
+
+
+def test_streams_that_fold_at_once_lose_nothing(spark, work):
     one, two = CounterStore(spark, f"{work}/store"), CounterStore(spark, f"{work}/store")
-    counts = spark.createDataFrame([("category", dt.date(2026, 1, 1), "7", 10)], one.deltas().drop("stream", "batch_id").schema)
+    counts = spark.createDataFrame(COUNTS, SCHEMA_COUNTERS)
     one.write_deltas("a", 0, counts)
     two.write_deltas("b", 0, counts)
-    # Both compactions begin before either is seen by the other.
-    two.latest = lambda: None
-    one.compact({"a": 0})
-    two.compact({"b": 0})
-    assert [r.clicks for r in one.totals().collect()] == [20]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda job: job[0].fold(job[1]), [(one, "a"), (two, "b")]))
+    assert counter_rows(one.totals()) == {row[:3]: row[3] * 2 for row in COUNTS}
+
+
+def test_totals_beyond_64_bits_fail(spark, work):
+    store = CounterStore(spark, f"{work}/store")
+    store.load_opening(spark.createDataFrame([(*COUNTS[0][:3], 2**63 - 5)], SCHEMA_COUNTERS))
+    store.write_deltas("a", 0, spark.createDataFrame(COUNTS, SCHEMA_COUNTERS))
+    with pytest.raises(Exception, match="OVERFLOW"):
+        store.totals().collect()
 
 
 def test_a_failed_read_of_the_counts_is_no_empty_store(spark, work):
     store = CounterStore(spark, f"{work}/store")
     assert store.totals().collect() == []
-    os.makedirs(f"{work}/store/deltas/stream=a/batch_id=0")
-    with open(f"{work}/store/deltas/stream=a/batch_id=0/part-0.parquet", "w") as file:
+    os.makedirs(f"{work}/store/deltas/stream=a/turn=0/batch_id=0")
+    with open(f"{work}/store/deltas/stream=a/turn=0/batch_id=0/part-0.parquet", "w") as file:
         file.write("made-up damaged file")
     with pytest.raises(Exception):
         store.totals().collect()
+
+
+def replay(rows, work, spark, name="archive"):
+    """Write made-up records of (line, broker time), one file each, with file times in that order."""
+    for offset, (text, time) in enumerate(rows):
+        record = spark.createDataFrame([("web-clicks", 0, offset, None, text.encode(), time, 0)], RECORD_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{work}/{name}")
+    return read_record_archive(spark, f"{work}/{name}", streaming=True, max_files_per_trigger=1)
+
+
+def test_a_wrong_clock_closes_no_day(spark, work):
+    at = lambda day, hour: dt.datetime(2025, 12, day, hour)
+    click = lambda when, category=7: line("10.0.0.1", f"{when:%Y-%m-%d %H:%M:%S}", f"/www/{category}")
+    rows = [(click(at(18, 1)), at(18, 1)), (click(dt.datetime(2099, 1, 1)), at(18, 2)), (click(at(18, 23)), at(18, 3)),
+            (click(at(18, 4)), at(18, 4)), (click(at(17, 9)), at(18, 5)), (click(at(19, 0)), at(18, 23)),
+            (click(at(19, 2)), at(19, 2)), (click(at(18, 6), 8), at(19, 3)), (click(at(21, 2)), at(21, 2)),
+            (click(at(21, 3)), at(21, 3)), (click(at(18, 7)), at(21, 4)), (click(at(22, 2)), at(22, 2))]
+    query = jobs.watermarked_category_clicks(replay(rows, work, spark), f"{work}/out", f"{work}/checkpoint", trigger=NOW)
+    query.awaitTermination()
+    found = {(r.day.day, r.category_id): r.clicks for r in spark.read.parquet(f"{work}/out").collect()}
+    # Only the click that came three days late is missing; the last two days are still open.
+    assert found == {(17, 7): 1, (18, 7): 3, (18, 8): 1, (19, 7): 2}
+
+
+def test_state_of_running_totals_is_on_disk(spark, work):
+    write_files(f"{work}/logs", FILE_LINES)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    jobs.running_totals_stream(spark, f"{work}/logs", f"{work}/out", f"{work}/checkpoint", trigger=NOW).awaitTermination()
+    with open(f"{work}/checkpoint/offsets/0", encoding="utf-8") as file:
+        assert "RocksDBStateStoreProvider" in file.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
