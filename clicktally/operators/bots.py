@@ -4,8 +4,9 @@ Signals per address, all from aggregations (so a gateway sending a tenth of
 all lines is combined map-side, never gathered into one task):
 
 * ``peak_per_minute``: the most clicks in one minute;
-* ``automated_agent_share``: the share of its lines whose user agent (the
-  optional seventh field) names a crawler or a scripting client;
+* ``automated_agent_share``: of its clicks that name a user agent (the optional
+  seventh field), the share that names a crawler or a scripting client; few
+  clicks name any, so a minimum of them is asked for;
 * ``categories_per_click``: distinct categories over clicks, high when a
   client walks the catalogue;
 * ``hours_per_day``: active clock hours per active day (UTC); people browse
@@ -20,7 +21,7 @@ active all day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.functions.text import split_dropping_trailing
@@ -29,43 +30,41 @@ from clicktally.functions.text import split_dropping_trailing
 AUTOMATED_AGENT = r"(?i)(bot|crawl|spider|slurp|curl|wget|python-requests|scrapy|httpclient|libwww|headless)"
 
 
-def bot_visitors(parsed: DataFrame, max_per_minute: int = 20, max_agent_share: float = 0.5,
+def bot_visitors(parsed: DataFrame, max_per_minute: int = 20, max_agent_share: float = 0.5, min_agents: int = 3,
                  min_walk_clicks: int = 200, min_categories_per_click: float = 0.5,
                  min_hours_per_day: float = 20.0, min_days: int = 2) -> DataFrame:
-    """Features and flag of every address with a click, only the flagged ones returned."""
+    """Features and flag of every address with a click, only the flagged ones returned.
+
+    Clicks are first added up by address, minute and category, so the log is parsed
+    once and a busy address is spread over many tasks until little of it is left.
+    """
     clicks = parsed.where(F.col("reject_reason").isNull() & (F.col("category_id") != 0))
     agent = F.get(split_dropping_trailing(F.col("value"), "\t"), 6)
-    rows = clicks.select(
-        "ip", "category_id",
-        F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 60) * 60).alias("_minute"),
-        F.coalesce(agent.rlike(AUTOMATED_AGENT), F.lit(False)).cast("int").alias("_automated"),
-        F.when(~agent.rlike(AUTOMATED_AGENT), agent).alias("_browser"),
-    )
-    per_minute = rows.groupBy("ip", "_minute").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_automated").alias("_automated")
-    )
-    rates = per_minute.groupBy("ip").agg(
+    rows = clicks.select("ip", "category_id", F.floor(F.unix_seconds("event_time") / 60).alias("_minute"), agent.alias("_agent"))
+    automated = F.col("_agent").rlike(AUTOMATED_AGENT)
+    browser = F.when(~automated, F.col("_agent"))
+    cells = rows.groupBy("ip", "_minute", "category_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("_agent").alias("_agents"), F.count_if(automated).alias("_automated"),
+        F.min(browser).alias("_first"), F.max(browser).alias("_last"),
+    ).withColumn("_in_minute", F.sum("_n").over(Window.partitionBy("ip", "_minute")))
+    features = cells.groupBy("ip").agg(
         F.sum("_n").alias("clicks"),
-        F.max("_n").alias("peak_per_minute"),
-        F.count(F.lit(1)).alias("active_minutes"),
-        F.sum("_automated").alias("_automated"),
-        F.count_distinct(F.floor(F.unix_seconds("_minute") / 3600)).alias("_hours"),
-        F.count_distinct(F.floor(F.unix_seconds("_minute") / 86400)).alias("active_days"),
-    )
-    spread = rows.groupBy("ip").agg(
+        F.max("_in_minute").alias("peak_per_minute"),
+        F.count_distinct("_minute").alias("active_minutes"),
+        F.count_distinct(F.floor(F.col("_minute") / 1440)).alias("active_days"),
+        F.count_distinct(F.floor(F.col("_minute") / 60)).alias("_hours"),
         F.count_distinct("category_id").alias("categories"),
-        F.coalesce(F.min("_browser") < F.max("_browser"), F.lit(False)).alias("_shared"),
-    )
-    features = rates.join(spread, "ip").select(
-        "ip", F.col("clicks").cast("bigint"), "peak_per_minute", "active_minutes", "active_days",
-        (F.col("_hours") / F.col("active_days")).alias("hours_per_day"), "categories",
-        (F.col("_automated") / F.col("clicks")).alias("automated_agent_share"),
-        (F.col("categories") / F.col("clicks")).alias("categories_per_click"), "_shared",
+        F.sum("_agents").alias("_agents"), F.sum("_automated").alias("_automated"),
+        F.coalesce(F.min("_first") < F.max("_last"), F.lit(False)).alias("_shared"),
+    ).select(
+        "*", (F.col("_hours") / F.col("active_days")).alias("hours_per_day"),
+        F.coalesce(F.try_divide("_automated", "_agents"), F.lit(0.0)).alias("automated_agent_share"),
+        (F.col("categories") / F.col("clicks")).alias("categories_per_click"),
     )
     reasons = F.filter(
         F.array(
             F.when(F.col("peak_per_minute") > max_per_minute, F.lit("rate")),
-            F.when(F.col("automated_agent_share") > max_agent_share, F.lit("agent")),
+            F.when((F.col("_agents") >= min_agents) & (F.col("automated_agent_share") > max_agent_share), F.lit("agent")),
             F.when((F.col("clicks") >= min_walk_clicks)
                    & (F.col("categories_per_click") >= min_categories_per_click), F.lit("catalogue_walk")),
             F.when(~F.col("_shared") & (F.col("active_days") >= min_days) & (F.col("hours_per_day") >= min_hours_per_day),

@@ -94,9 +94,18 @@ def test_bot_flags_on_made_up_clicks(spark):
             lines.append(f"10.0.0.3\t2025-12-{d} {h:02d}:30:00\t\"GET /www/9 HTTP/1.1\"\t-\t200\tOmbria")
     for m in range(5):
         lines.append(f"10.0.0.4\t2025-12-18 12:0{m}:00\t\"GET /www/{m + 1} HTTP/1.1\"\t-\t200\tOmbria")
+    # Few clicks name an agent: three of 60 are enough if all are automated, one is not.
+    for ip, agents in (("10.0.0.5", 3), ("10.0.0.6", 1)):
+        for m in range(60):
+            agent = "\tClickBot/2.1" if m < agents else ""
+            lines.append(f"{ip}\t2025-12-18 13:{m:02d}:00\t\"GET /www/8 HTTP/1.1\"\t-\t200\tOmbria{agent}")
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_no BIGINT, value STRING")
-    flagged = {r.ip: set(r.reasons) for r in bot_visitors(parse_click_log(df)).collect()}
-    assert flagged == {"10.0.0.1": {"rate"}, "10.0.0.2": {"agent"}, "10.0.0.3": {"around_the_clock"}}
+    rows = {r.ip: r for r in bot_visitors(parse_click_log(df)).collect()}
+    assert {ip: set(r.reasons) for ip, r in rows.items()} == {
+        "10.0.0.1": {"rate"}, "10.0.0.2": {"agent"}, "10.0.0.3": {"around_the_clock"}, "10.0.0.5": {"agent"}}
+    assert (rows["10.0.0.1"].peak_per_minute, rows["10.0.0.1"].active_minutes, rows["10.0.0.1"].categories) == (30, 1, 1)
+    assert (rows["10.0.0.3"].hours_per_day, rows["10.0.0.3"].active_days, rows["10.0.0.3"].clicks) == (24, 2, 48)
+    assert rows["10.0.0.5"].automated_agent_share == 1
 
 
 def test_referrer_search_terms_against_python(spark):
