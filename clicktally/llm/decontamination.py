@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from clicktally.llm.arrays import SliceHashes, byte_class, column_bytes, mix, per_row, pieces, runs
 
 WINDOW = 10
-_BLOCK_BYTES = 16_000_000
+_BLOCK_BYTES = 4_000_000
 _SAMPLED = 8
 
 # Digits, letters and every byte of a wider character.
@@ -52,33 +52,43 @@ def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Phrases:
-    """Distinct phrases as symbols from 1, and the items that hold each."""
+    """Distinct phrases as symbols from 1, and the items that hold each.
+
+    The holders of phrase p are ``items[holders[first[p]:first[p + 1]]]``.
+    """
 
     vocabulary: np.ndarray
     symbols: np.ndarray
     sizes: np.ndarray
     neighbours: np.ndarray
-    items: list[list[str]]
+    items: np.ndarray
+    holders: np.ndarray
+    first: np.ndarray
+
+    def held_by(self, phrases: np.ndarray) -> list[str]:
+        """The ids of all items with one of the phrases, sorted."""
+        return sorted({self.items[item] for p in phrases for item in self.holders[self.first[p]:self.first[p + 1]]})
 
 
 def phrases_of(items: list[tuple[str, str | None]], window: int = WINDOW) -> Phrases:
     _, offsets = texts = column_bytes(pa.array([text for _, text in items], pa.string()))
-    starts, _, hashes = _words(*texts)
-    bounds = np.concatenate([[0], np.cumsum(per_row(starts, offsets))])
+    begins, _, hashes = _words(*texts)
+    ends = np.cumsum(per_row(begins, offsets))
     vocabulary = np.unique(hashes)
-    numbers = np.searchsorted(vocabulary, hashes) + 1
-    found: dict[tuple[int, ...], list[str]] = {}
-    for (item, _), low, high in zip(items, bounds, bounds[1:]):
-        for start in range(low, max(high - window, low) + 1 if high > low else low):
-            holders = found.setdefault(tuple(numbers[start:min(start + window, high)].tolist()), [])
-            if item not in holders[-1:]:
-                holders.append(item)
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    symbols = np.zeros((len(found), window), np.int64)
-    symbols[np.arange(window) < sizes[:, None]] = [symbol for phrase in found for symbol in phrase]
-    both = symbols[:, 1:] > 0
-    neighbours = np.unique(_pairs(symbols[:, :-1][both].astype(np.uint64), symbols[:, 1:][both].astype(np.uint64)))
-    return Phrases(vocabulary, symbols, sizes, neighbours, list(found.values()))
+    numbers = (np.searchsorted(vocabulary, hashes) + 1).astype(np.int32)
+    item = np.repeat(np.arange(len(items)), np.diff(ends, prepend=0))
+    # A window starts at each word that has enough after it, and at the first word of an item.
+    at = np.arange(len(numbers))
+    starts = np.flatnonzero((at + window <= ends[item]) | np.append(True, item[1:] != item[:-1])[:len(at)])
+    sizes = np.minimum(window, ends[item[starts]] - starts)
+    _, one, phrase = np.unique(SliceHashes(numbers).of(starts, starts + sizes), return_index=True, return_inverse=True)
+    place = starts[one][:, None] + np.arange(window)
+    symbols = np.where(np.arange(window) < sizes[one][:, None], np.append(numbers, 0)[np.minimum(place, len(numbers))], 0)
+    held = np.unique(phrase * len(items) + item[starts])
+    beside = item[1:] == item[:-1]
+    neighbours = np.unique(_pairs(numbers[:-1][beside].astype(np.uint64), numbers[1:][beside].astype(np.uint64)))
+    return Phrases(vocabulary, symbols, sizes[one], neighbours, np.array([name for name, _ in items], object),
+                   held % max(1, len(items)), np.searchsorted(held // max(1, len(items)), np.arange(len(one) + 1)))
 
 
 def _suffix_order(text: np.ndarray) -> np.ndarray:
@@ -214,7 +224,7 @@ def _hits(batch: tuple[pa.RecordBatch, np.ndarray, np.ndarray], phrases: Phrases
         found[at]["spans"] = [
             {"first": int(a), "last": int(b), "start": int(starts[base + a] - begin), "end": int(ends[base + b - 1] - begin)}
             for a, b in edge.reshape(-1, 2)]
-        found[at]["items"] = sorted({item for p in np.unique(phrase[own]) for item in phrases.items[p]})
+        found[at]["items"] = phrases.held_by(np.unique(phrase[own]))
     return found
 
 

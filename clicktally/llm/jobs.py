@@ -44,7 +44,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how much each document repeats itself and decide whether it is kept."""
-    return repetition.repetition_measures(read_table(spark, folder, "documents"))
+    found = repetition.repetition_measures(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                        "n_covered_words", "longest_repeat")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

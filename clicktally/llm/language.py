@@ -7,7 +7,8 @@ one mark.  A language's prototype sums the texts known to be in it, each at unit
 length.  A text has the language whose prototype has the largest cosine with it.
 
 Texts without a letter, null and empty ones too, are ``und`` with score 0.  Of
-equal cosines, the language that sorts first wins.
+equal cosines, the language that sorts first wins.  A very long text is read in parts.
+Without any known language, and for an empty table, nothing is predicted.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktally.llm.arrays import mix, pieces
+from clicktally.llm.arrays import byte_class, cut_between_words, mix, pieces
 
 UNKNOWN = "und"
 DIMENSIONS = 1024
@@ -29,6 +30,9 @@ _PIECE = 1_000_000
 _SCALE = 1 << 30
 _BLOCK = 8192
 _TABLED = 128
+# Counts held at a time, and how many of them may be zero before texts are added up sequence by sequence.
+_CELLS, _SPARSE = 4_000_000, 32
+_WITHIN_CHARACTER = byte_class((0x80, 0xBF))
 
 
 @cache
@@ -49,6 +53,15 @@ def _letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
 
 def text_vectors(data: np.ndarray, offsets: np.ndarray, dimensions: int = DIMENSIONS) -> tuple[np.ndarray, np.ndarray]:
     """A unit vector for each text, and whether it has a letter."""
+    # A text longer than a piece is read in parts that end between two characters.
+    parts = [_sums(part, ends, dimensions) for part, ends in cut_between_words(data, offsets, _WITHIN_CHARACTER, _PIECE)]
+    vectors, lettered = (np.sum(some, 0) for some in zip(*parts))
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return vectors, lettered > 0
+
+
+def _sums(data: np.ndarray, offsets: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the vectors of each text's letter sequences, and whether the text has a letter."""
     count = len(offsets) - 1
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
@@ -85,13 +98,28 @@ def text_vectors(data: np.ndarray, offsets: np.ndarray, dimensions: int = DIMENS
         block = sequences[low:low + _BLOCK]
         bound = (first[block // (size * size)] * second[block // size % size] * letters[block % size]).astype(np.float32)
         some = (place >= low) & (place < low + _BLOCK)
-        cell = owner[some] * len(block) + place[some] - low
-        counts = np.bincount(cell, minlength=count * len(block)).reshape(count, -1).astype(np.float32)
-        vectors += counts @ bound
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        _add(vectors, owner[some], place[some] - low, bound)
     return vectors, lettered
 
 
+def _add(vectors: np.ndarray, owner: np.ndarray, sequence: np.ndarray, bound: np.ndarray) -> None:
+    """Add the vector of each owner's sequences to its own; owners are in order.  Memory is bounded however many there are."""
+    width = len(bound)
+    if len(owner) * _SPARSE > len(vectors) * width:
+        rows = max(1, _CELLS // width)
+        for low in range(0, len(vectors), rows):
+            first, last = np.searchsorted(owner, [low, low + rows])
+            here = min(rows, len(vectors) - low)
+            counts = np.bincount((owner[first:last] - low) * width + sequence[first:last], minlength=here * width)
+            vectors[low:low + here] += counts.reshape(here, width).astype(np.float32) @ bound
+        return
+    # Few of the sequences occur in any one text: add them up one by one.
+    for low in range(0, len(owner), _BLOCK):
+        rows = owner[low:low + _BLOCK]
+        heads = np.flatnonzero(np.diff(rows, prepend=-1))
+        vectors[rows[heads]] += np.add.reduceat(bound[sequence[low:low + _BLOCK]], heads, axis=0)
+
+
 def learn_prototypes(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
                      dimensions: int = DIMENSIONS) -> dict[str, np.ndarray]:
     """A unit prototype for each non-null language of ``docs``.

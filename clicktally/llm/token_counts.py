@@ -7,7 +7,8 @@ carries the best score and its number of pieces.  As in the tokenizer, of equal
 sums the one whose last piece starts first wins, and a character that is no
 piece costs a penalty below the worst score and counts one piece per UTF-8 byte.
 
-Null and empty texts count zero.  Equal texts count alike.
+Null and empty texts count zero.  Equal texts count alike.  A very long text without
+spaces is one word; it is passed part by part.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
-_CACHED_WORDS = 1_000_000
+# Words are remembered up to this length; in a text without spaces a word can be the whole text.
+_CACHED_WORDS, _CACHED_LENGTH = 500_000, 40
+# Characters of a long word that are passed at a time.
+_PART = 1 << 16
 
 
 def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
@@ -39,6 +43,7 @@ class PieceCounter:
     def __init__(self, vocabulary: list[tuple[str, float]]):
         self.vocabulary = vocabulary
         self.single = {piece for piece, _ in vocabulary if len(piece) == 1}
+        self.longest = max(len(piece) for piece, _ in vocabulary)
         self.unknown = min(score for _, score in vocabulary) - _UNKNOWN_PENALTY
         self.known: dict[str, int] = {}
 
@@ -52,19 +57,31 @@ class PieceCounter:
         return found
 
     def count_word(self, word: str) -> int:
-        best = [0.0] + [-math.inf] * len(word)
-        count = [0] * (len(word) + 1)
-        strange = [] if self.single.issuperset(word) else [
-            at for at in range(len(word) - 1, -1, -1) if word[at] not in self.single]
+        """A long word is passed part by part: only scores within a piece's length of a part are still needed."""
+        best, count = [0.0], [0]
+        for start in range(0, max(1, len(word)), _PART):
+            behind = max(0, start - self.longest)
+            best, count = best[behind - start - 1:], count[behind - start - 1:]
+            self._pass(word[behind:start + _PART], start - behind, best, count)
+        return count[-1]
+
+    def _pass(self, part: str, done: int, best: list[float], count: list[int]) -> None:
+        """Extend the best scores and their piece counts, known for the first ``done`` characters, to the whole part."""
+        best += [-math.inf] * (len(part) - done)
+        count += [0] * (len(part) - done)
+        strange = [] if self.single.issuperset(part) else [
+            at for at in range(len(part) - 1, done - 1, -1) if part[at] not in self.single]
 
         def pass_over(until: int) -> None:
             while strange and strange[-1] < until:
                 at = strange.pop()
                 if best[at] + self.unknown > best[at + 1]:
                     best[at + 1] = best[at] + self.unknown
-                    count[at + 1] = count[at] + len(word[at].encode())
+                    count[at + 1] = count[at] + len(part[at].encode())
 
-        for last, (length, score) in self.pieces.iter(word):
+        for last, (length, score) in self.pieces.iter(part):
+            if last < done:
+                continue
             if strange:
                 pass_over(last)
             end = last + 1
@@ -72,8 +89,7 @@ class PieceCounter:
             if score > best[end]:
                 best[end] = score
                 count[end] = count[end - length] + 1
-        pass_over(len(word))
-        return count[-1]
+        pass_over(len(part))
 
     def count(self, text: str) -> int:
         if not text:
@@ -83,9 +99,11 @@ class PieceCounter:
         for word in text.replace(" ", SPACE).removeprefix(SPACE).split(SPACE):
             number = known.get(word)
             if number is None:
-                if len(known) >= _CACHED_WORDS:
-                    known.clear()
-                number = known[word] = self.count_word(SPACE + word)
+                number = self.count_word(SPACE + word)
+                if len(word) <= _CACHED_LENGTH:
+                    if len(known) >= _CACHED_WORDS:
+                        known.clear()
+                    known[word] = number
             total += number
         return total
 

@@ -86,9 +86,7 @@ class ChunkEncoder:
     @cached_property
     def tokenizer(self) -> Tokenizer:
         """Built where it is used: an encoder is sent to the workers before its first text."""
-        found = Tokenizer.from_str(self.definition)
-        found.encode_special_tokens = True
-        return found
+        return Tokenizer.from_str(self.definition)
 
     @cached_property
     def id_type(self) -> str:

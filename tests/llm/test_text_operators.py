@@ -146,7 +146,6 @@ def test_benchmark_hits_of_rows_that_share_an_id(spark):
 def test_token_files_round_trip(spark, docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     out = new_work_dir(spark, "token-test")
     token_files.write_token_files(docs, out, path)
     lists, sums, start = by_id(token_files.token_lists(spark, out)), by_id(token_files.token_checksums(spark, out)), 0
