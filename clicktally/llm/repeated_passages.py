@@ -3,12 +3,14 @@
 Every byte covered by a string of ``length`` bytes that also starts elsewhere is
 removed.  Strings that are equal must meet, so each is keyed by the least hash of
 the short grams inside it.  Neighbouring strings mostly share that gram and travel
-together as one slice of text.  A slice whose gram occurs once holds no repeat.
-Equal slices repeat as a whole and are compared with others once.  The slices that
-share a gram with a different one are joined, their suffixes sorted in two stages,
-and common prefixes of neighbours in that order show which strings repeat.  Slices
-of one gram are compared together, up to ``_GROUP_BYTES``; the strings of a larger
-group are spread over the cluster by a hash of their own and counted there.
+together as one slice of text.  A slice whose gram occurs once holds no repeat.  All
+others are joined by gram, their suffixes sorted in two stages, and common prefixes of
+neighbours in that order show which strings repeat.  Of equal slices two are sorted,
+each with the text of its own document; further copies get what those two show.
+
+The slices of a gram with more than ``_GROUP_BYTES`` are cut again by a second gram before
+they meet, which spreads them over the cluster.  Should a part of them still be as
+large, its strings are spread by a hash of their own and counted.
 
 Texts are told apart by a 64-bit hash of their content; equal texts share their
 result.  Null and empty texts have no bytes; texts below ``length`` bytes stay whole.
@@ -21,12 +23,11 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktally.llm.arrays import SliceHashes, binary_column, column_bytes, pieces
+from clicktally.llm.arrays import SliceHashes, binary_column, column_bytes, mix, pieces
 from clicktally.llm.suffix_array import share_prefix, suffix_order
 from clicktally.session import new_work_dir
 
@@ -49,10 +50,15 @@ def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def slices_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Slices of a piece: text, first string, number of strings, gram, hash, and whether one may repeat within."""
+def slices_of(data: np.ndarray, offsets: np.ndarray, length: int, order: int = 0) -> tuple[np.ndarray, ...]:
+    """Slices of a piece: text, first string, number of strings, gram, hash, and whether one may repeat within.
+
+    ``order`` picks another hash, and so other grams, to cut by.
+    """
     hashes = SliceHashes(data)
     grams = hashes.windows(_GRAM)
+    if order:
+        grams = mix(grams + np.uint64(order))
     least = _least_ahead(grams, length - _GRAM + 1)
     sizes = np.diff(offsets)
     whole = np.zeros(len(least) + 1, bool)
@@ -88,8 +94,8 @@ def _cut(length: int):
 def _sort_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of slices sorted by gram and hash, keep those that may repeat.
 
-    ``twin`` marks a slice that has an equal one, ``chosen`` one that has to be
-    compared: the first of its kind, if its gram has other kinds too.
+    ``chosen`` marks those to be compared: the first two of a kind, or the only one if
+    its gram has other kinds or it may repeat within.
     """
     carried = None
     batches = iter(batches)
@@ -102,42 +108,63 @@ def _sort_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         after = following.slice(0, 1).to_pylist() if following is not None and following.num_rows else []
         next_gram = np.append(gram[1:], after[0]["gram"] if after else gram[-1] + 1)
         next_slice = np.append(slice_hash[1:], after[0]["slice"] if after else 0)
-        last_gram, last_slice = carried or (gram[0] - 1, 0)
+        last_gram, last_slice, last_twin = carried or (gram[0] - 1, 0, False)
         same_next, same_last = gram == next_gram, gram == np.append(last_gram, gram[:-1])
         twin_next = same_next & (slice_hash == next_slice)
         twin_last = same_last & (slice_hash == np.append(last_slice, slice_hash[:-1]))
-        carried = (gram[-1], slice_hash[-1])
+        carried = (gram[-1], slice_hash[-1], twin_last[-1])
         twin = twin_next | twin_last
+        second = twin_last & ~np.append(last_twin, twin_last[:-1])
         # Does another kind follow the last of each slice's kind?  If that is in the next batch, assume so.
         kind_ends = np.flatnonzero(~twin_next)
         others = np.append(same_next[kind_ends], True)[np.searchsorted(kind_ends, np.arange(len(gram)))]
-        chosen = ~twin_last & (same_last | others | inner)
-        kept = twin | chosen
+        chosen = second | ~twin_last & (same_last | others | inner)
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(n) for n in ("text_id", "start", "strings", "gram")), pa.array(twin), pa.array(chosen)],
-            names=["text_id", "start", "strings", "gram", "twin", "chosen"]).filter(pa.array(kept))
+            [*(batch.column(n) for n in ("text_id", "start", "strings", "gram")), pa.array(chosen)],
+            names=["text_id", "start", "strings", "gram", "chosen"]).filter(pa.array(twin | chosen))
+
+
+def _gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` from each start on."""
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    return binary_column(data[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends)
+
+
+_TEXTS = "gram long, text_id long, start int, bytes binary"
 
 
 def _text_of_slices(length: int):
+    names = ["gram", "text_id", "start", "bytes"]
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        before = [None, None]
         for rows, data, offsets in pieces(batches, "text"):
-            # Copies of a text stand together after the join; one of them is enough.
-            ids = rows.column("text_id").to_numpy()
-            new = np.append(ids[0] != last, ids[1:] != ids[:-1])
-            last = ids[-1]
+            # Copies of a text stand together after the join.  The second one is needed where
+            # a slice's equal is the same slice of a copy, later ones are not.
+            ids = np.array([*before, *rows.column("text_id").to_pylist()], object)
+            before = ids[-2:].tolist()
+            copy = (ids[2:] == ids[1:-1]).astype(int) + ((ids[2:] == ids[1:-1]) & (ids[2:] == ids[:-2]))
             slices = rows.column("slices")
-            slices = pc.if_else(pa.array(new), slices, pa.scalar([], slices.type))
-            counts = np.diff(slices.offsets.to_numpy())
+            row = np.repeat(np.arange(rows.num_rows), np.diff(slices.offsets.to_numpy()))
             inside = slices.flatten()
-            start, strings = (inside.field(n).to_numpy() for n in ("start", "strings"))
-            row = np.repeat(np.arange(rows.num_rows), counts)
-            sizes = strings + length - 1
-            ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-            source = np.repeat(offsets[row] + start - ends[:-1], sizes) + np.arange(ends[-1])
-            yield pa.RecordBatch.from_arrays(
-                [inside.field("gram"), rows.column("text_id").take(pa.array(row)), inside.field("start"), inside.field("twin"),
-                 binary_column(data[source], ends)], names=["gram", "text_id", "start", "twin", "bytes"])
+            start, strings, gram = (inside.field(n).to_numpy() for n in ("start", "strings", "gram"))
+            twice, large = (inside.field(n).to_numpy(zero_copy_only=False) for n in ("twice", "large"))
+            used = (copy[row] == 0) | (copy[row] == 1) & twice
+            text_id = rows.column("text_id").to_numpy()
+            for again in (False, True):
+                some = np.flatnonzero(used & (large == again))
+                if not len(some):
+                    continue
+                texts = _gathered(data, offsets[row[some]] + start[some], strings[some] + length - 1)
+                grams, owner, first = gram[some], some, start[some]
+                if again:
+                    bytes_, bounds = column_bytes(texts)
+                    part, at, count, second, *_ = slices_of(bytes_, bounds, length, order=1)
+                    texts = _gathered(bytes_, bounds[part] + at, count + length - 1)
+                    grams = mix(grams[part].view(np.uint64) ^ second).view(np.int64)
+                    owner, first = some[part], first[part] + at
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(grams), pa.array(text_id[row[owner]]), pa.array(first, pa.int32()), texts], names=names)
 
     return run
 
@@ -218,23 +245,26 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, group_bytes: int = _G
     spark = texts.sparkSession
     found = new_work_dir(spark, "repeated-slices")
     (texts.mapInArrow(_cut(length), _SLICES).repartition("gram").sortWithinPartitions("gram", "slice")
-     .mapInArrow(_sort_out, "text_id long, start int, strings int, gram long, twin boolean, chosen boolean")
+     .mapInArrow(_sort_out, "text_id long, start int, strings int, gram long, chosen boolean")
      .write.parquet(found))
     slices = spark.read.parquet(found)
-    whole = slices.where("twin").select("text_id", "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
-
-    per_text = (slices.where("chosen").groupBy("text_id", "start").agg(F.first("strings").alias("strings"), F.first("gram").alias("gram"),
-                                                                        F.first("twin").alias("twin"))
-                .groupBy("text_id").agg(F.collect_list(F.struct("start", "strings", "gram", "twin")).alias("slices")))
+    further = slices.where("NOT chosen").select("text_id", "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
+
+    chosen = slices.where("chosen")
+    large = (chosen.groupBy("gram").agg(F.sum(F.col("strings") + length - 1).alias("bytes"))
+             .where(F.col("bytes") > group_bytes).select("gram", F.lit(True).alias("large")))
+    per_text = (chosen.join(large, "gram", "left").groupBy("text_id", "start")
+                .agg(F.first("strings").alias("strings"), F.first("gram").alias("gram"),
+                     F.first(F.coalesce("large", F.lit(False))).alias("large"), (F.count(F.lit(1)) > 1).alias("twice"))
+                .groupBy("text_id").agg(F.collect_list(F.struct("start", "strings", "gram", "twice", "large")).alias("slices")))
     compared = new_work_dir(spark, "repeated-strings")
-    (texts.join(per_text, "text_id")
-     .mapInArrow(_text_of_slices(length), "gram long, text_id long, start int, twin boolean, bytes binary")
+    (texts.join(per_text, "text_id").mapInArrow(_text_of_slices(length), _TEXTS)
      .repartition("gram").sortWithinPartitions("gram")
      .mapInArrow(_compare(length, group_bytes), f"{_SPANS}, string long").write.parquet(compared))
     strings = spark.read.parquet(compared)
     spread = strings.where("string IS NOT NULL")
     twice = spread.groupBy("string").count().where("count > 1").select("string")
-    return (whole.unionByName(strings.where("string IS NULL").select("text_id", "start", "end"))
+    return (further.unionByName(strings.where("string IS NULL").select("text_id", "start", "end"))
             .unionByName(spread.join(twice, "string", "left_semi").select("text_id", "start", "end")))
 
 
