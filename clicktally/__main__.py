@@ -17,7 +17,7 @@ from clicktally.session import build_session
 
 JOB_MODULES = (log_jobs, topic_jobs, store_jobs, quality_jobs, analysis_jobs)
 # Helpers in the job modules that are not jobs themselves.
-NOT_JOBS = {"parsed_log", "log_clicks", "topic_records", "parsed_lines", "counters_of_records"}
+NOT_JOBS = {"parsed_log", "log_clicks", "line_clicks", "topic_records", "parsed_lines", "counters_of_records"}
 
 
 def available_jobs() -> dict:
@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="folder holding the Parquet tables")
     parser.add_argument("out", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet")
+    parser.add_argument("--key-file", help="file with the secret key, for pseudonymous_clicks")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -48,7 +49,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job}; see --list")
     spark = build_session(f"clicktally-{args.job}")
-    jobs[args.job](spark, args.folder).write.mode("overwrite").format(args.format).save(args.out)
+    options = {}
+    if args.key_file:
+        with open(args.key_file, "rb") as file:
+            options["key"] = file.read()
+    jobs[args.job](spark, args.folder, **options).write.mode("overwrite").format(args.format).save(args.out)
     return 0
 
 

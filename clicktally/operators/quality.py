@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clicktally.functions.text import text_digest
 from clicktally.operators.metrics import daily_counters
 from clicktally.operators.ordering import with_previous
-from clicktally.operators.parse import category_clicks, parse_click_log
+from clicktally.operators.parse import PARSED_COLUMNS, parse_click_log
 
 # Length of a log file's rotation period.
 ROTATION_SECONDS = 6 * 3600
@@ -64,20 +64,26 @@ def duplicate_log_files(lines: DataFrame) -> DataFrame:
     return confirmed.select("file", "original", F.col("lines").cast("bigint"))
 
 
-def replay_free_counters(lines: DataFrame) -> DataFrame:
-    """Daily counters as written (``counted``) and without lines that were shipped again (``clicks``).
+def marked_replays(lines: DataFrame) -> DataFrame:
+    """The clicks of ``lines`` with ``replayed``: whether the line was shipped before.
 
     A line is a replay if its file is a copy of another one, or if it equals
-    the line before it in its file.  Lines are compared by their digests.
+    the line before it in its file.  Lines are compared by their digests, and
+    only digests and the parsed columns are shuffled.
     """
-    before = with_previous(lines.select("file", "line_no", text_digest(F.col("value")).alias("digest")),
-                           ["file"], ["line_no"], ["digest"], F.floor(F.col("line_no") / F.lit(LINE_BUCKET)))
-    again = before.where("digest = previous_digest").select("file", "line_no", F.lit(True).alias("_again")).distinct()
-    copies = duplicate_log_files(lines).select("file", F.lit(True).alias("_copy"))
-    clicks = category_clicks(parse_click_log(lines))
-    marked = clicks.join(again, ["file", "line_no"], "left").join(copies, "file", "left")
-    replayed = (F.col("_again").isNotNull() | F.col("_copy").isNotNull()).alias("replayed")
-    counts = daily_counters(marked.select("*", replayed), extra_keys=("replayed",))
+    digest = text_digest(F.col("value")).alias("digest")
+    parsed = parse_click_log(lines).select("file", "line_no", digest, "reject_reason", *(name for name, _ in PARSED_COLUMNS))
+    rows = with_previous(parsed, ["file"], ["line_no"], ["digest"], F.floor(F.col("line_no") / F.lit(LINE_BUCKET)))
+    again = F.coalesce(F.col("digest") == F.col("previous_digest"), F.lit(False)).alias("again")
+    copies = duplicate_log_files(lines).select("file", F.lit(True).alias("copy"))
+    clicks = rows.where("reject_reason IS NULL AND category_id <> 0").select("file", again, *(name for name, _ in PARSED_COLUMNS))
+    return (clicks.join(copies, "file", "left")
+            .select(*(name for name, _ in PARSED_COLUMNS), (F.col("again") | F.col("copy").isNotNull()).alias("replayed")))
+
+
+def replay_free_counters(lines: DataFrame) -> DataFrame:
+    """Daily counters as written (``counted``) and without lines that were shipped again (``clicks``)."""
+    counts = daily_counters(marked_replays(lines), extra_keys=("replayed",))
     return counts.groupBy("dimension", "day", "member").agg(
         F.coalesce(F.sum(F.when(~F.col("replayed"), F.col("clicks"))), F.lit(0)).alias("clicks"),
         F.sum("clicks").alias("counted"),

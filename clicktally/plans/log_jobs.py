@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.operators import metrics, ranking, referrers, sessions, visitors
+from clicktally.operators import metrics, pseudonyms, ranking, referrers, sessions, visitors
 from clicktally.operators.counters import to_hash_entries
 from clicktally.operators.parse import category_clicks as keep_clicks
 from clicktally.operators.parse import parse_click_log as parse_lines
@@ -177,6 +177,19 @@ def category_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return visitors.category_audience_overlap(line_clicks(spark, folder))
 
 
+def campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """The categories in which a campaign reaches the most visitor addresses, each judged by those still missed."""
+    return visitors.campaign_reach(line_clicks(spark, folder))
+
+
+def pseudonymous_clicks(spark: SparkSession, folder: str, key: bytes = b"") -> DataFrame:
+    """Click records for outside analysts: visitors stay apart but can't be identified, search terms are left out.
+
+    Without a secret ``key`` it refuses to run.
+    """
+    return pseudonyms.pseudonymous_clicks(log_clicks(spark, folder), key)
+
+
 def visitor_retention(spark: SparkSession, folder: str, first: str = LOG_FIRST, last: str = LOG_LAST) -> DataFrame:
     """How many of each day's new visitor addresses come back on later days."""
     return visitors.visitor_retention(line_clicks(spark, folder), first, last)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clicktally.operators import quality
+from clicktally.operators import quality, recovery, surges
 from clicktally.operators.metrics import daily_counters
-from clicktally.plans.log_jobs import line_clicks, log_clicks, parsed_log
+from clicktally.operators.parse import category_clicks, rejected_lines
+from clicktally.plans.log_jobs import LOG_FIRST, LOG_LAST, line_clicks, log_clicks, parsed_log
+from clicktally.session import new_work_dir
+from clicktally.sinks.tables import read_written, write_counter_table, write_quarantine
 from clicktally.sources.tables import ACCESS_LOG, LOG_FILES, read_table
 
 
@@ -48,3 +54,30 @@ def canonical_daily_counters(spark: SparkSession, folder: str) -> DataFrame:
 def replay_free_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counters as written and without the lines and files that were shipped twice."""
     return quality.replay_free_counters(read_table(spark, folder, ACCESS_LOG))
+
+
+def category_surges(spark: SparkSession, folder: str, first: dt.date | str = LOG_FIRST, last: dt.date | str = LOG_LAST,
+                    factor: float = 3.0, least: int = 5) -> DataFrame:
+    """Hours in which a category draws far more clicks than usual, so that a hit or an attack is noticed."""
+    clicks = quality.marked_replays(read_table(spark, folder, ACCESS_LOG)).where("NOT replayed")
+    return surges.category_surges(clicks, first, last, factor, least)
+
+
+def quarantine_replay(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Daily counters with the clicks won back from lines that were set aside only for their form.
+
+    ``out`` gets the counter table, with the clicks that were ``recovered`` in it, and a
+    quarantine of the lines that still fail.  Both are replaced as a whole, so doing it
+    again adds nothing.
+    """
+    out = out or new_work_dir(spark, "recovered")
+    parsed = parsed_log(spark, folder)
+    rejected = rejected_lines(parsed)
+    again = recovery.read_again(rejected)
+    write_quarantine(rejected_lines(again), f"{out}/quarantine")
+    won_back = category_clicks(again, keys=()).withColumn("won_back", F.lit(True))
+    clicks = line_clicks(spark, folder).withColumn("won_back", F.lit(False)).unionByName(won_back)
+    counts = daily_counters(clicks, extra_keys=("won_back",)).groupBy("dimension", "day", "member").agg(
+        F.sum("clicks").alias("clicks"), F.coalesce(F.sum(F.when(F.col("won_back"), F.col("clicks"))), F.lit(0)).alias("recovered"))
+    write_counter_table(counts, f"{out}/counters", whole=True)
+    return read_written(spark, f"{out}/counters").select("dimension", "day", "member", "clicks", "recovered")

@@ -11,7 +11,7 @@ def test_lists_jobs(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
     assert "daily_counters" in listed and "consumer_lag" in listed
-    assert "parsed_log" not in listed
+    assert not {"parsed_log", "line_clicks"} & set(listed)
     assert set(listed) == set(available_jobs())
 
 
