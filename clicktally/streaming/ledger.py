@@ -31,25 +31,21 @@ _POSITIONS = "topic STRING, partition INT, broker_date DATE, batch_id BIGINT"
 Positions = dict[tuple[str, int], dt.date]
 
 
-def _positions(store: CounterStore, before: int | None = None) -> Positions:
-    """The broker date that each topic partition had reached, at the end or before a batch."""
-    rows = store.spark.read.schema(_POSITIONS).option("basePath", f"{store.path}/positions").parquet(f"{store.path}/positions/turn=*") \
-        if _exists(store) else None
-    if rows is None:
-        return {}
-    found = rows.collect()
-    last = max((r.batch_id for r in found if before is None or r.batch_id < before), default=None)
-    return {(r.topic, r.partition): r.broker_date for r in found if r.batch_id == last}
-
-
-def _exists(store: CounterStore) -> bool:
+def _rows(store: CounterStore, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty if nothing was written yet."""
     try:
-        store.spark.read.parquet(f"{store.path}/positions")
+        return store.spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return False
-    return True
+        return store.spark.createDataFrame([], schema)
+
+
+def _positions(store: CounterStore, before: int | None = None) -> Positions:
+    """The broker date that each topic partition had reached, at the end or before a batch."""
+    found = [r for r in _rows(store, f"{store.path}/positions", _POSITIONS).collect() if before is None or r.batch_id < before]
+    last = max((r.batch_id for r in found), default=None)
+    return {(r.topic, r.partition): r.broker_date for r in found if r.batch_id == last}
 
 
 def with_broker_date(records: DataFrame, reached: Positions) -> tuple[DataFrame, Positions]:
@@ -99,14 +95,8 @@ def start_booking(records: DataFrame, store: CounterStore, checkpoint: str, *, g
 
 def read_ledger(store: CounterStore, path: str) -> DataFrame:
     """All bookings of the ledger."""
-    schema = "dimension STRING, day DATE, member STRING, clicks BIGINT, booked_on DATE"
-    try:
-        found = store.spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        found = store.spark.createDataFrame([], schema)
-    return found.select(*BOOKING_KEYS, "clicks")
+    rows = _rows(store, path, "dimension STRING, day DATE, member STRING, clicks BIGINT, booked_on DATE")
+    return rows.select(*BOOKING_KEYS, "clicks")
 
 
 def close_dates(store: CounterStore, path: str) -> DataFrame:
@@ -114,16 +104,14 @@ def close_dates(store: CounterStore, path: str) -> DataFrame:
 
     To be called when everything that the topics held has been read, as after a run
     with ``availableNow``: the latest broker date of any partition is then the one still
-    open.  Dates that the ledger already has are never written again; a call that fails on
-    the way writes the same rows when it is repeated.
+    open.  Dates that the ledger already has are never written again, and a call that
+    failed on the way adds the missing ones when it is repeated.  The list of dates
+    compared is bounded by the calendar.
     """
     open_date = max(_positions(store).values(), default=None)
-    if open_date is None:
-        return read_ledger(store, path)
-    closed = read_ledger(store, path).agg(F.max("booked_on")).first()[0]
-    due = store.totals().where(F.col("booked_on") < open_date)
-    if closed is not None:
-        due = due.where(F.col("booked_on") > closed)
-    (due.repartition("booked_on").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("booked_on").parquet(path))
+    if open_date is not None:
+        closed = [r.booked_on for r in read_ledger(store, path).select("booked_on").distinct().collect()]
+        due = store.totals().where((F.col("booked_on") < open_date) & ~F.col("booked_on").isin(closed))
+        (due.repartition("booked_on").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("booked_on").parquet(path))
     return read_ledger(store, path)
