@@ -45,12 +45,13 @@ def _text_reader(reader, root: str):
 
 
 def scan_lines(reader, root: str) -> DataFrame:
-    """Lines as they are scanned: ``file, value``, and in ``_file, _block, _row`` where each was read."""
+    """Lines as they are scanned: ``file, value``, when the file ``arrived``, and where it was read in ``_file, _block``."""
     raw = _text_reader(reader, root).load(root)
     return raw.select(
         relative_path(F.col("_metadata.file_path"), root).alias("file"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("arrived"),
         "value",
     )
 
