@@ -46,14 +46,19 @@ def bot_visitors(parsed: DataFrame, max_per_minute: int = 20, max_agent_share: f
     cells = rows.groupBy("ip", "_minute", "category_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count("_agent").alias("_agents"), F.count_if(automated).alias("_automated"),
         F.min(browser).alias("_first"), F.max(browser).alias("_last"),
-    ).withColumn("_in_minute", F.sum("_n").over(Window.partitionBy("ip", "_minute")))
+    )
+    minute = Window.partitionBy("ip", "_minute")
+    cells = cells.select("*", F.sum("_n").over(minute).alias("_in_minute"),
+                         (F.row_number().over(minute.orderBy("category_id")) == 1).alias("_new_minute"))
+    # Sets of days, hours and categories are bounded by the calendar and the catalogue.
+    distinct = lambda column: F.size(F.collect_set(column))
     features = cells.groupBy("ip").agg(
         F.sum("_n").alias("clicks"),
         F.max("_in_minute").alias("peak_per_minute"),
-        F.count_distinct("_minute").alias("active_minutes"),
-        F.count_distinct(F.floor(F.col("_minute") / 1440)).alias("active_days"),
-        F.count_distinct(F.floor(F.col("_minute") / 60)).alias("_hours"),
-        F.count_distinct("category_id").alias("categories"),
+        F.count_if("_new_minute").alias("active_minutes"),
+        distinct(F.floor(F.col("_minute") / 1440)).alias("active_days"),
+        distinct(F.floor(F.col("_minute") / 60)).alias("_hours"),
+        distinct("category_id").alias("categories"),
         F.sum("_agents").alias("_agents"), F.sum("_automated").alias("_automated"),
         F.coalesce(F.min("_first") < F.max("_last"), F.lit(False)).alias("_shared"),
     ).select(
