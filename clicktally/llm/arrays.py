@@ -2,7 +2,8 @@
 
 A batch is cut at row boundaries into pieces of a few megabytes, so that the
 arrays derived from a piece stay small whatever the batch size.  One row is
-never cut: a longer text makes a piece of its own.
+never cut: a longer text makes a piece of its own, whose bytes are then hashed
+and counted a block at a time.
 """
 
 from __future__ import annotations
@@ -75,8 +76,11 @@ def per_row(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of ``values`` between each two neighbouring bounds."""
-    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-    return np.diff(total[bounds])
+    found = np.zeros(len(bounds) - 1, np.int64)
+    filled = np.diff(bounds) > 0
+    if filled.any():
+        found[filled] = np.add.reduceat(values[:bounds[-1]], bounds[:-1][filled], dtype=np.int64)
+    return found
 
 
 def mix(value: np.ndarray) -> np.ndarray:
@@ -121,6 +125,26 @@ class SliceHashes:
         return mix((self.prefix[length:] - self.prefix[:count]) * SliceHashes._inverses[:count])
 
 
+def slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int = PIECE_BYTES) -> np.ndarray:
+    """The same as ``SliceHashes(values).of(starts, ends)``, in memory for ``size`` values and the slices.
+
+    Starts and ends must ascend.  A slice may be longer than ``size``.
+    """
+    found, origin = np.zeros(len(starts), np.uint64), np.empty(len(starts), np.uint64)
+    before = 0
+    for first in range(0, len(values) + 1, size):
+        block = SliceHashes(values[first:first + size])
+        power = pow(int(_BASE), first, 1 << 64)
+        prefix = block.prefix * np.uint64(power) + np.uint64(before)
+        begun = slice(*np.searchsorted(starts, (first, first + size)))
+        ended = slice(*np.searchsorted(ends, (first, first + size)))
+        found[begun] -= prefix[starts[begun] - first]
+        found[ended] += prefix[ends[ended] - first]
+        origin[begun] = SliceHashes._inverses[starts[begun] - first] * np.uint64(pow(power, -1, 1 << 64))
+        before = int(prefix[-1])
+    return mix(found * origin + (ends - starts).astype(np.uint64))
+
+
 def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of ``data`` as a binary column with the given row offsets."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int32)), pa.py_buffer(np.ascontiguousarray(data))]

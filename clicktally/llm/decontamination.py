@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktally.llm.arrays import SliceHashes, byte_class, column_bytes, mix, per_row, pieces, runs
+from clicktally.llm.arrays import SliceHashes, byte_class, column_bytes, mix, per_row, pieces, runs, slice_hashes
 
 WINDOW = 10
 _BLOCK_BYTES = 4_000_000
@@ -43,7 +43,7 @@ _LOWER[0x41:0x5B] += 32
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and hashes of all words."""
     starts, ends = runs(_WORD[data], offsets)
-    return starts, ends, SliceHashes(_LOWER[data]).of(starts, ends)
+    return starts, ends, slice_hashes(_LOWER[data], starts, ends)
 
 
 def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:

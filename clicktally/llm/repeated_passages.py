@@ -14,6 +14,7 @@ large, its strings are spread by a hash of their own and counted.
 
 Texts are told apart by a 64-bit hash of their content; equal texts share their
 result.  Null and empty texts have no bytes; texts below ``length`` bytes stay whole.
+Very long texts are cut into slices, and those gathered, a part at a time.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktally.llm.arrays import SliceHashes, binary_column, column_bytes, mix, pieces
+from clicktally.llm.arrays import PIECE_BYTES, SliceHashes, binary_column, column_bytes, mix, pieces
 from clicktally.llm.suffix_array import share_prefix, suffix_order
 from clicktally.session import new_work_dir
 
@@ -77,16 +78,17 @@ def slices_of(data: np.ndarray, offsets: np.ndarray, length: int, order: int = 0
             inner[ends - 1] > inner[starts])
 
 
-def _cut(length: int):
+def _cut(length: int, size: int = PIECE_BYTES):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in pieces(batches, "text"):
-            if len(data) < length:
-                continue
-            text, start, strings, gram, slice_hash, inner = slices_of(data, offsets, length)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("text_id").take(pa.array(text)), pa.array(start, pa.int32()), pa.array(strings, pa.int32()),
-                 pa.array(gram.view(np.int64)), pa.array(slice_hash.view(np.int64)), pa.array(inner)],
-                names=["text_id", "start", "strings", "gram", "slice", "inner"])
+        for rows, data, offsets in pieces(batches, "text", size):
+            # Only a text longer than a piece has more than one part; each string starts in one of them.
+            for first in range(0, len(data) - length + 1, size):
+                part = data[first:first + size + length - 1]
+                text, start, strings, gram, slice_hash, inner = slices_of(part, np.minimum(offsets, len(part)), length)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("text_id").take(pa.array(text)), pa.array(start + first, pa.int32()), pa.array(strings, pa.int32()),
+                     pa.array(gram.view(np.int64)), pa.array(slice_hash.view(np.int64)), pa.array(inner)],
+                    names=["text_id", "start", "strings", "gram", "slice", "inner"])
 
     return run
 
@@ -151,18 +153,17 @@ def _text_of_slices(length: int):
             twice, large = (inside.field(n).to_numpy(zero_copy_only=False) for n in ("twice", "large"))
             used = (copy[row] == 0) | (copy[row] == 1) & twice
             text_id = rows.column("text_id").to_numpy()
-            for again in (False, True):
-                some = np.flatnonzero(used & (large == again))
-                if not len(some):
-                    continue
+            part = np.cumsum(strings + length - 1, dtype=np.int64) // PIECE_BYTES * 2 + large
+            for number in np.unique(part[used]):
+                some, again = np.flatnonzero(used & (part == number)), number % 2
                 texts = _gathered(data, offsets[row[some]] + start[some], strings[some] + length - 1)
                 grams, owner, first = gram[some], some, start[some]
                 if again:
                     bytes_, bounds = column_bytes(texts)
-                    part, at, count, second, *_ = slices_of(bytes_, bounds, length, order=1)
-                    texts = _gathered(bytes_, bounds[part] + at, count + length - 1)
-                    grams = mix(grams[part].view(np.uint64) ^ second).view(np.int64)
-                    owner, first = some[part], first[part] + at
+                    piece, at, count, second, *_ = slices_of(bytes_, bounds, length, order=1)
+                    texts = _gathered(bytes_, bounds[piece] + at, count + length - 1)
+                    grams = mix(grams[piece].view(np.uint64) ^ second).view(np.int64)
+                    owner, first = some[piece], first[piece] + at
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams), pa.array(text_id[row[owner]]), pa.array(first, pa.int32()), texts], names=names)
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from clicktally.llm.arrays import NOT_SPACE, SliceHashes, byte_class, mix, per_row, pieces, runs, sums
+from clicktally.llm.arrays import NOT_SPACE, PIECE_BYTES, SliceHashes, byte_class, mix, per_row, pieces, runs, slice_hashes, sums
 
 _SYMBOLS = byte_class(*((ord(c), ord(c)) for c in "#*$%&|<>"))
 _PACKED = 1 << 21
@@ -78,6 +78,20 @@ def suffix_order(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
         step *= 2
 
 
+def _common_prefix(hashes: SliceHashes, left: np.ndarray, right: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many symbols each two suffixes have in common, by halving steps."""
+    room = np.minimum(ends[left] - left, ends[right] - right)
+    common = np.zeros(len(left), np.int64)
+    step = 1 << int(room.max(initial=1)).bit_length()
+    while step:
+        some = np.flatnonzero(common + step <= room)
+        a, b, n = left[some], right[some], common[some]
+        same = hashes.raw(a + n, a + n + step) == hashes.raw(b + n, b + n + step)
+        common[some[same]] += step
+        step //= 2
+    return common
+
+
 def longest_repeats(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each position, the length of the longest sequence from there that also starts elsewhere."""
     found = np.zeros(len(symbols), np.int64)
@@ -86,19 +100,12 @@ def longest_repeats(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
     order = suffix_order(symbols, ends)
     left, right = order[:-1], order[1:]
     pair = np.flatnonzero(symbols[left] == symbols[right])
-    left, right = left[pair], right[pair]
-    room = np.minimum(ends[left] - left, ends[right] - right)
     hashes = SliceHashes(symbols)
-    common = np.zeros(len(pair), np.int64)
-    step = 1 << int(room.max(initial=1)).bit_length()
-    while step:
-        some = np.flatnonzero(common + step <= room)
-        a, b, n = left[some], right[some], common[some]
-        same = hashes.raw(a + n, a + n + step) == hashes.raw(b + n, b + n + step)
-        common[some[same]] += step
-        step //= 2
-    np.maximum.at(found, left, common)
-    np.maximum.at(found, right, common)
+    for first in range(0, len(pair), PIECE_BYTES):
+        part = pair[first:first + PIECE_BYTES]
+        common = _common_prefix(hashes, left[part], right[part], ends)
+        np.maximum.at(found, left[part], common)
+        np.maximum.at(found, right[part], common)
     return found
 
 
@@ -110,13 +117,11 @@ def _covered(length: np.ndarray) -> np.ndarray:
 
 def measure(data: np.ndarray, offsets: np.ndarray, min_repeat: int) -> dict[str, np.ndarray]:
     """The values of :data:`MEASURES` for each text of a piece."""
-    hashes = SliceHashes(data)
     starts, ends = runs(NOT_SPACE[data], offsets)
     n_words = per_row(starts, offsets)
     bounds = np.concatenate([[0], np.cumsum(n_words)])
     text = np.repeat(np.arange(len(n_words)), n_words)
-    word = hashes.of(starts, ends)
-    _, symbols = np.unique(mix(word + text.astype(np.uint64)), return_inverse=True)
+    _, symbols = np.unique(mix(slice_hashes(data, starts, ends) + text.astype(np.uint64)), return_inverse=True)
     repeat = longest_repeats(symbols, bounds[text + 1])
 
     line_starts, line_ends = runs(data != 0x0A, offsets)
@@ -124,7 +129,7 @@ def measure(data: np.ndarray, offsets: np.ndarray, min_repeat: int) -> dict[str,
     line_starts, line_ends = line_starts[worded], line_ends[worded]
     lines = per_row(line_starts, offsets)
     line_text = np.repeat(np.arange(len(lines)), lines)
-    _, first = np.unique(mix(hashes.of(line_starts, line_ends) + line_text.astype(np.uint64)), return_index=True)
+    _, first = np.unique(mix(slice_hashes(data, line_starts, line_ends) + line_text.astype(np.uint64)), return_index=True)
 
     character = (data & 0xC0) != 0x80
     return {

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from clicktally.llm.arrays import SliceHashes, binary_column, byte_class, column_bytes, pieces
+from clicktally.llm.arrays import binary_column, byte_class, column_bytes, pieces, slice_hashes
 from clicktally.session import new_work_dir
 
 END_ID = 2
@@ -142,7 +142,7 @@ class ChunkEncoder:
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))[:len(starts)]
-        hashes, first, chunk = np.unique(SliceHashes(data).of(starts, ends), return_index=True, return_inverse=True)
+        hashes, first, chunk = np.unique(slice_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.hashes) > _CACHED_CHUNKS:
             self._forget()
         new = np.flatnonzero(~self._numbered(hashes)[1])
