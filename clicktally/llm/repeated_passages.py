@@ -96,31 +96,30 @@ def _cut(length: int, size: int = PIECE_BYTES):
 def _sort_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of slices sorted by gram and hash, keep those that may repeat.
 
-    ``chosen`` marks those to be compared: the first two of a kind, or the only one if
-    its gram has other kinds or it may repeat within.
+    ``chosen`` marks those to be compared: the first two of a kind, or the only one, if
+    the gram has other kinds or the slice may repeat within.
     """
     carried = None
-    batches = iter(batches)
+    batches = (batch for batch in batches if batch.num_rows)
     following = next(batches, None)
     while following is not None:
         batch, following = following, next(batches, None)
-        if not batch.num_rows:
-            continue
         gram, slice_hash, inner = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("gram", "slice", "inner"))
-        after = following.slice(0, 1).to_pylist() if following is not None and following.num_rows else []
+        after = following.slice(0, 1).to_pylist() if following is not None else []
         next_gram = np.append(gram[1:], after[0]["gram"] if after else gram[-1] + 1)
         next_slice = np.append(slice_hash[1:], after[0]["slice"] if after else 0)
-        last_gram, last_slice, last_twin = carried or (gram[0] - 1, 0, False)
+        last_gram, last_slice, last_first = carried or (gram[0] - 1, 0, False)
         same_next, same_last = gram == next_gram, gram == np.append(last_gram, gram[:-1])
         twin_next = same_next & (slice_hash == next_slice)
         twin_last = same_last & (slice_hash == np.append(last_slice, slice_hash[:-1]))
-        carried = (gram[-1], slice_hash[-1], twin_last[-1])
         twin = twin_next | twin_last
-        second = twin_last & ~np.append(last_twin, twin_last[:-1])
         # Does another kind follow the last of each slice's kind?  If that is in the next batch, assume so.
         kind_ends = np.flatnonzero(~twin_next)
         others = np.append(same_next[kind_ends], True)[np.searchsorted(kind_ends, np.arange(len(gram)))]
-        chosen = second | ~twin_last & (same_last | others | inner)
+        first = ~twin_last & (same_last | others | inner)
+        # The second goes with the first: compared alone, it would seem to occur once.
+        chosen = first | twin_last & np.append(last_first, first[:-1])
+        carried = (gram[-1], slice_hash[-1], first[-1])
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(n) for n in ("text_id", "start", "strings", "gram")), pa.array(chosen)],
             names=["text_id", "start", "strings", "gram", "chosen"]).filter(pa.array(twin | chosen))

@@ -51,6 +51,18 @@ def test_removes_exactly_the_repeated_strings(spark, group_bytes):
     assert {i: e for i, e in enumerate(expected) if found[i] != e} == {}
 
 
+def test_a_passage_that_two_texts_share_goes_from_both(spark):
+    draw = random.Random(1)
+    plain = lambda size: "".join(draw.choice("abcdefgh ") for _ in range(size))
+    texts = []
+    for size in range(200, 1400, 40):
+        passage = plain(size)
+        texts += [plain(300) + passage + plain(300), passage]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {row["doc_id"]: row["n_removed"] for row in remove_repeats(docs).collect()}
+    assert [removed[i] for i in range(len(texts))] == [n_removed for _, n_removed, *_ in model(texts, 200)]
+
+
 def test_repeated_rows_are_copies_of_each_other(spark):
     text = "one two three four " * 3 + "".join(chr(97 + i * i % 23) for i in range(300))
     docs = spark.createDataFrame([(1, text), (1, text), (2, "short")], "doc_id long, text string")
