@@ -9,6 +9,7 @@ import pytest
 
 from clicktally.operators.metrics import daily_counters
 from clicktally.operators.parse import category_clicks, parse_click_log
+from clicktally.session import settings
 from clicktally.sources.kafka import RECORD_SCHEMA, read_record_archive
 from clicktally.streaming import jobs
 from clicktally.streaming.store import CounterStore, stream_id
@@ -417,3 +418,14 @@ def test_state_of_running_totals_is_on_disk(spark, work):
     with open(f"{work}/checkpoint/offsets/0", encoding="utf-8") as file:
         assert "RocksDBStateStoreProvider" in file.read()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
+def test_running_totals_have_no_more_parts_of_state_than_cores(spark, work):
+    write_files(f"{work}/logs", FILE_LINES)
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.shuffle.partitions": str(3 * cores)}):
+        jobs.running_totals_stream(spark, f"{work}/logs", f"{work}/out", f"{work}/checkpoint",
+                                   files_per_trigger=10, trigger=NOW).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    assert len([part for part in os.listdir(f"{work}/checkpoint/state/0") if part.isdigit()]) == cores
+    assert counter_rows(jobs.latest_emitted(spark, f"{work}/out")) == counters(all_lines(FILE_LINES))
