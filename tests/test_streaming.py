@@ -11,7 +11,7 @@ from clicktally.operators.metrics import daily_counters
 from clicktally.operators.parse import category_clicks, parse_click_log
 from clicktally.session import settings
 from clicktally.sources.kafka import RECORD_SCHEMA, read_record_archive
-from clicktally.streaming import jobs
+from clicktally.streaming import counting, jobs
 from clicktally.streaming.store import CounterStore, stream_id
 
 from tests.model import counter_rows, counters
@@ -84,6 +84,16 @@ def test_file_stream_equals_batch(spark, work, files_per_trigger):
     }
 
 
+def test_the_parse_is_planned_once_for_all_batches(spark, work, monkeypatch):
+    planned = []
+    monkeypatch.setattr(counting, "parse_click_log", lambda *args, **kwargs: planned.append(1) or parse_click_log(*args, **kwargs))
+    write_files(f"{work}/logs", FILE_LINES)
+    store = run_file_stream(spark, work)
+    assert store.deltas().select("batch_id").distinct().count() > 1
+    assert counter_rows(store.totals()) == counters(all_lines(FILE_LINES))
+    assert len(planned) == 1
+
+
 def test_restart_with_late_file_and_appended_line(spark, work):
     write_files(f"{work}/logs", FILE_LINES)
     run_file_stream(spark, work)
