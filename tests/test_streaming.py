@@ -94,6 +94,25 @@ def test_the_parse_is_planned_once_for_all_batches(spark, work, monkeypatch):
     assert len(planned) == 1
 
 
+def test_set_aside_lines_are_numbered_in_one_pass(spark, work, monkeypatch):
+    # Made-up files of several splits each, with a malformed line now and then; one has no good line.
+    files = {f"logs/edge{n}/access.log.20251218-00": [
+        f"broken {i}" if i % n == 0 else line("10.0.0.1", "2025-12-18 00:01:00", "/www/7") for i in range(60)] for n in (1, 7, 11)}
+    write_files(f"{work}/logs", files)
+    scans, write = [], CounterStore.write_quarantine
+
+    def watched(store, stream, batch_id, rejected):
+        scans.append(rejected._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD"))
+        return write(store, stream, batch_id, rejected)
+
+    monkeypatch.setattr(CounterStore, "write_quarantine", watched)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
+        store = run_file_stream(spark, work, files_per_trigger=3)
+    assert sorted((r.file, r.line_no, r.value) for r in store.quarantine().collect()) == sorted(
+        (name, i + 1, text) for name, lines in files.items() for i, text in enumerate(lines) if text.startswith("broken"))
+    assert scans == [1]
+
+
 def test_restart_with_late_file_and_appended_line(spark, work):
     write_files(f"{work}/logs", FILE_LINES)
     run_file_stream(spark, work)
